@@ -118,15 +118,24 @@ def width(layout: Layout, dictionaries: dict[str, list[str]]) -> int:
 
 
 def slot_moments(df: DataFrame, features: str, n_slots: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Mean and sample standard deviation (n - 1) of each slot, and the row count, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for j in range(n_slots):
-        aggs += [F.avg(F.col(features)[j]).alias(f"m{j}"), F.stddev_samp(F.col(features)[j]).alias(f"s{j}")]
-    row = df.agg(*aggs).collect()[0]
-    means = np.array([row[f"m{j}"] if row[f"m{j}"] is not None else 0.0 for j in range(n_slots)])
-    sds = np.array([row[f"s{j}"] if row[f"s{j}"] is not None else 0.0 for j in range(n_slots)])
+    """Mean and sample standard deviation (n - 1) of each slot, and the row count.
+
+    One vector aggregation (Spark's Summarizer, a stable online update) computes
+    every slot at once; a single row or an empty input gives deviation 0.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    summary = Summarizer.metrics("mean", "variance", "count")
+    row = df.select(summary.summary(array_to_vector(F.col(features))).alias("s")).collect()[0]["s"]
+    n = int(row["count"]) if row is not None and row["count"] is not None else 0
+    if n == 0:
+        return np.zeros(n_slots), np.zeros(n_slots), 0
+    means = row["mean"].toArray()
+    var = row["variance"].toArray() if n > 1 else np.zeros(n_slots)
+    sds = np.sqrt(np.maximum(var, 0.0))
     sds = np.where(np.isfinite(sds), sds, 0.0)
-    return means, sds, int(row["n"])
+    return means, sds, n
 
 
 def standardize(features: Column | str, means: Sequence[float], sds: Sequence[float]) -> Column:

@@ -114,21 +114,22 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
 
 
 def slot_summary(df: DataFrame, features: str, width: int) -> DataFrame:
-    """Per vector slot: position, mean, min, max and sample variance (n - 1).
+    """Per vector slot: position, mean, min, max and sample variance (n - 1, NULL for one row).
 
-    One aggregation computes all slots; the result is reshaped to one row per slot.
+    One vector aggregation (Spark's Summarizer) computes every slot; the result
+    is reshaped to one row per slot.
     """
-    aggs = []
-    for j in range(width):
-        x = F.col(features)[j]
-        aggs += [F.avg(x), F.min(x), F.max(x), F.var_samp(x)]
-    row = df.agg(*[a.alias(f"a{i}") for i, a in enumerate(aggs)])
-    stats = [F.struct(F.lit(j).alias("position"), F.col(f"a{4 * j}").cast("double").alias("mean"),
-                      F.col(f"a{4 * j + 1}").cast("double").alias("min"),
-                      F.col(f"a{4 * j + 2}").cast("double").alias("max"),
-                      F.col(f"a{4 * j + 3}").cast("double").alias("variance"))
-             for j in range(width)]
-    return row.select(F.explode(F.array(*stats)).alias("s")).select("s.*")
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    summary = Summarizer.metrics("mean", "min", "max", "variance", "count")
+    s = df.select(summary.summary(array_to_vector(F.col(features))).alias("s"))
+    arrays = s.select(*[vector_to_array(F.col(f"s.{m}")).alias(m) for m in ("mean", "min", "max", "variance")],
+                      F.col("s.count").alias("n"))
+    zipped = arrays.select(F.posexplode(F.arrays_zip("mean", "min", "max", "variance")).alias("position", "z"), "n")
+    return zipped.select(F.col("position").cast("int"), F.col("z.mean").alias("mean"), F.col("z.min").alias("min"),
+                         F.col("z.max").alias("max"),
+                         F.when(F.col("n") > 1, F.col("z.variance")).alias("variance"))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
