@@ -345,7 +345,8 @@ def house_price_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     grid = list(itertools.product(TREE_DEPTHS, TREE_BINS))
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    workers = max(1, min(8, spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         models = list(pool.map(lambda p: _tree(*p).fit(train), grid))
     scored = None
     for (depth, bins), model in zip(grid, models):
