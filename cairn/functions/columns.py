@@ -24,8 +24,7 @@ def as_text(c: Column | str) -> Column:
 
 def fill_numeric(c: Column | str, default: float = 0.0) -> Column:
     """A number as double with NULL (or empty text) replaced by ``default``."""
-    c = col_of(c)
-    return F.coalesce(c.cast("string").try_cast("double"), F.lit(float(default)))
+    return F.coalesce(col_of(c).try_cast("double"), F.lit(float(default)))
 
 
 def fill_category(c: Column | str, missing: str = "NA") -> Column:

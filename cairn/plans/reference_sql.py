@@ -8,6 +8,8 @@ use these strings.
 
 from __future__ import annotations
 
+import math
+
 from cairn.functions.columns import DECIMAL_TEXT
 from cairn.plans.houses import CATEGORY_COLUMNS as HOUSE_CATEGORIES
 from cairn.plans.houses import TEXT_NUMBER_COLUMNS
@@ -237,3 +239,175 @@ TABLE_ROW_COUNTS = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS n_rows, "
     f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS n_distinct_rows"
     for t in INPUT_TABLES)
+
+
+def _one_hot(dictionary: str, column: str, text: str) -> str:
+    return (f"(SELECT LIST(CASE WHEN d.value = {text} THEN 1.0 ELSE 0.0 END ORDER BY d.idx) "
+            f"FROM {dictionary} d WHERE d.column_name = '{column}')")
+
+
+def _index(dictionary: str, column: str, text: str) -> str:
+    return (f"[(SELECT CAST(d.idx AS DOUBLE) FROM {dictionary} d "
+            f"WHERE d.column_name = '{column}' AND d.value = {text})]")
+
+
+def _layout_sql(layout, dictionary: str) -> str:
+    from cairn.operators.features import Index, OneHot
+
+    parts = []
+    for b in layout.blocks:
+        text = f"COALESCE(CAST(p.{b.column} AS VARCHAR), 'NA')"
+        if isinstance(b, OneHot):
+            parts.append(_one_hot(dictionary, b.column, text))
+        elif isinstance(b, Index):
+            parts.append(_index(dictionary, b.column, text))
+        else:
+            parts.append(f"[COALESCE(TRY_CAST(p.{b.column} AS DOUBLE), 0.0)]")
+    expr = parts[0]
+    for part in parts[1:]:
+        expr = f"list_concat({expr}, {part})"
+    return expr
+
+
+def _passenger_layout(layout) -> str:
+    return f"""
+WITH d AS ({PASSENGER_CATEGORY_DICTIONARY}),
+p AS (SELECT DISTINCT ON (passenger_id) * FROM passenger_manifest)
+SELECT p.passenger_id, CAST(p.survived AS DOUBLE) AS label, {_layout_sql(layout, 'd')} AS features
+FROM p"""
+
+
+def _house_layout(layout) -> str:
+    return f"""
+WITH d AS ({HOUSE_CATEGORY_DICTIONARY})
+SELECT p.house_id, p.mo_sold, p.yr_sold, p.sale_price AS label, {_layout_sql(layout, 'd')} AS features
+FROM house_listings p"""
+
+
+def _make_layout_constants():
+    from cairn.plans import houses, passengers
+
+    return (_passenger_layout(passengers.INTERLEAVED), _passenger_layout(passengers.COMPACT),
+            _house_layout(houses.DROP_NA), _house_layout(houses.NA_LEVEL), _house_layout(houses.ORDINAL))
+
+
+(PASSENGER_FEATURES_INTERLEAVED, PASSENGER_FEATURES_COMPACT, HOUSE_FEATURES_DROP_NA,
+ HOUSE_FEATURES_NA_LEVEL, HOUSE_FEATURES_ORDINAL) = _make_layout_constants()
+
+
+def _feature_width() -> str:
+    from cairn.operators.features import OneHot
+    from cairn.plans import houses
+
+    spec = ", ".join(f"('{layout.name}', '{b.column}', {pos}, {str(isinstance(b, OneHot)).upper()})"
+                     for layout in houses.LAYOUTS for pos, b in enumerate(layout.blocks))
+    return f"""
+WITH d AS ({HOUSE_CATEGORY_DICTIONARY}),
+k AS (SELECT column_name, COUNT(*) AS k FROM d GROUP BY column_name),
+s AS (SELECT * FROM (VALUES {spec}) AS t(layout, column_name, position, one_hot)),
+w AS (SELECT s.layout, s.column_name, s.position,
+             CAST(CASE WHEN s.one_hot THEN COALESCE(k.k, 0) ELSE 1 END AS INTEGER) AS slots
+      FROM s LEFT JOIN k ON k.column_name = s.column_name)
+SELECT layout, column_name, slots,
+       CAST(COALESCE(SUM(slots) OVER (PARTITION BY layout ORDER BY position
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS first_slot
+FROM w"""
+
+
+HOUSE_FEATURE_WIDTH = _feature_width()
+
+PASSENGER_FEATURE_SUMMARY = f"""
+WITH f AS ({PASSENGER_FEATURES_INTERLEAVED}),
+u AS (SELECT UNNEST(features) AS x, UNNEST(range(len(features))) AS position FROM f)
+SELECT CAST(position AS INTEGER) AS position, AVG(x) AS mean, MIN(x) AS min, MAX(x) AS max,
+       CASE WHEN COUNT(*) > 1 THEN VAR_SAMP(x) END AS variance
+FROM u GROUP BY position"""
+
+PASSENGER_SCALED_FEATURES = f"""
+WITH f AS ({PASSENGER_FEATURES_INTERLEAVED}),
+l AS (SELECT * FROM f WHERE label IS NOT NULL),
+u AS (SELECT passenger_id, label, UNNEST(features) AS x, UNNEST(range(len(features))) AS position FROM l),
+s AS (SELECT position, AVG(x) AS m, COALESCE(STDDEV_SAMP(x), 0) AS sd FROM u GROUP BY position)
+SELECT u.passenger_id, u.label,
+       LIST(CASE WHEN s.sd = 0 THEN 0.0 ELSE (u.x - s.m) / s.sd END ORDER BY u.position) AS features
+FROM u JOIN s ON s.position = u.position GROUP BY u.passenger_id, u.label"""
+
+
+def _scaled(features_sql: str, keys: str, where: str) -> str:
+    """Standardise every slot of ``features_sql`` over the rows passing ``where``."""
+    return f"""
+WITH r AS (SELECT ROW_NUMBER() OVER () AS rid, * FROM ({features_sql}) f WHERE {where}),
+u AS (SELECT rid, {keys}, label, UNNEST(features) AS x, UNNEST(range(len(features))) AS position FROM r),
+s AS (SELECT position, AVG(x) AS m, COALESCE(STDDEV_SAMP(x), 0) AS sd FROM u GROUP BY position)
+SELECT {keys}, label, LIST(CASE WHEN s.sd = 0 THEN 0.0 ELSE (u.x - s.m) / s.sd END ORDER BY u.position) AS features
+FROM u JOIN s ON s.position = u.position
+GROUP BY rid, {keys}, label"""
+
+
+def _residual(loss: str, margin: str) -> str:
+    if loss == "hinge":
+        return f"CASE WHEN (2 * y - 1) * {margin} < 1 THEN -(2 * y - 1) ELSE 0.0 END"
+    if loss == "logistic":
+        return f"1.0 / (1.0 + EXP(-{margin})) - y"
+    return f"{margin} - y"
+
+
+def unrolled_descent(data_sql: str, loss: str, step: float, reg: float, reg_type: str, iterations: int,
+                     tol: float = 0.001) -> str:
+    """CTEs ``x`` (rows y, v) and ``w0`` .. ``w<iterations>`` (w, run, stopped): full-batch
+    descent written out one materialized step per iteration, early stop included."""
+    ctes = [f"x AS MATERIALIZED (SELECT label AS y, features AS v FROM ({data_sql}) d)",
+            "dim AS MATERIALIZED (SELECT MAX(len(v)) AS d FROM x)",
+            "w0 AS MATERIALIZED (SELECT list_transform(range((SELECT d FROM dim)), lambda i: 0.0) AS w, "
+            "0 AS run, FALSE AS stopped)"]
+    for t in range(1, iterations + 1):
+        a = step / math.sqrt(t)
+        prev = f"w{t - 1}"
+        margin = f"list_dot_product(v, (SELECT w FROM {prev}))"
+        ctes.append(f"""g{t} AS MATERIALIZED (
+  SELECT LIST(gj ORDER BY j) AS g FROM (
+    SELECT j, AVG(r * xj) AS gj FROM (
+      SELECT r, UNNEST(v) AS xj, UNNEST(range(len(v))) AS j
+      FROM (SELECT v, {_residual(loss, margin)} AS r FROM x)) GROUP BY j))""")
+        if reg_type == "l1":
+            new = (f"list_transform(range(len(p.w)), lambda i: SIGN(p.w[i + 1] - {a!r} * g.g[i + 1]) * "
+                   f"GREATEST(0.0, ABS(p.w[i + 1] - {a!r} * g.g[i + 1]) - {a * reg!r}))")
+        else:
+            new = f"list_transform(range(len(p.w)), lambda i: p.w[i + 1] * (1 - {a * reg!r}) - {a!r} * g.g[i + 1])"
+        ctes.append(f"n{t} AS MATERIALIZED (SELECT p.w AS pw, p.run, p.stopped, {new} AS nw FROM {prev} p, g{t} g)")
+        diff = "SQRT(list_sum(list_transform(range(len(nw)), lambda i: POW(nw[i + 1] - pw[i + 1], 2))))"
+        norm = "SQRT(list_sum(list_transform(nw, lambda z: z * z)))"
+        stop = "FALSE" if t < 2 else f"{diff} < {tol!r} * GREATEST({norm}, 1.0)"
+        ctes.append(f"""w{t} AS MATERIALIZED (
+  SELECT CASE WHEN stopped THEN pw ELSE nw END AS w, CASE WHEN stopped THEN run ELSE {t} END AS run,
+         stopped OR ({stop}) AS stopped FROM n{t})""")
+    return "WITH " + ",\n".join(ctes)
+
+
+def _svm_accuracy() -> str:
+    head = unrolled_descent(PASSENGER_SCALED_FEATURES, "hinge", 1.0, 0.01, "l2", 10)
+    return head + """
+SELECT COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE CAST(list_dot_product(v, (SELECT w FROM w10)) > 0 AS DOUBLE) = y) AS n_correct,
+       COUNT(*) FILTER (WHERE CAST(list_dot_product(v, (SELECT w FROM w10)) > 0 AS DOUBLE) = y) / COUNT(*) AS accuracy,
+       CAST((SELECT run FROM w10) AS INTEGER) AS iterations_run
+FROM x"""
+
+
+def _logistic_weights() -> str:
+    head = unrolled_descent(PASSENGER_SCALED_FEATURES, "logistic", 1.0, 0.01, "l2", 100)
+    return head + """
+SELECT CAST(UNNEST(range(len(w))) AS INTEGER) AS position, UNNEST(w) AS weight FROM w100"""
+
+
+def _linear_fit() -> str:
+    data = _scaled(HOUSE_FEATURES_DROP_NA, "house_id, mo_sold, yr_sold", "label IS NOT NULL")
+    head = unrolled_descent(data, "squared", 0.1, 0.0, "l2", 10)
+    return head.replace("x AS MATERIALIZED (SELECT label AS y, features AS v FROM",
+                        "x AS MATERIALIZED (SELECT house_id, mo_sold, yr_sold, label AS y, features AS v FROM") + """
+SELECT house_id, mo_sold, yr_sold, y AS actual, list_dot_product(v, (SELECT w FROM w10)) AS predicted FROM x"""
+
+
+PASSENGER_SVM_ACCURACY = _svm_accuracy()
+PASSENGER_LOGISTIC_WEIGHTS = _logistic_weights()
+HOUSE_PRICE_LINEAR_FIT = _linear_fit()

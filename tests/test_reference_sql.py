@@ -51,3 +51,37 @@ def test_matches_reference_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+LAYOUT_CASES = [
+    (passengers.passenger_features_interleaved, ref.PASSENGER_FEATURES_INTERLEAVED, 12),
+    (passengers.passenger_features_compact, ref.PASSENGER_FEATURES_COMPACT, 12),
+    (houses.house_features_drop_na, ref.HOUSE_FEATURES_DROP_NA, 12),
+    (houses.house_features_na_level, ref.HOUSE_FEATURES_NA_LEVEL, 12),
+    (houses.house_features_ordinal, ref.HOUSE_FEATURES_ORDINAL, 12),
+    (houses.house_feature_width, ref.HOUSE_FEATURE_WIDTH, 12),
+    (passengers.passenger_feature_summary, ref.PASSENGER_FEATURE_SUMMARY, 9),
+    (passengers.passenger_scaled_features, ref.PASSENGER_SCALED_FEATURES, 9),
+]
+
+
+@pytest.mark.parametrize("job,sql,digits", LAYOUT_CASES, ids=[c[0].__name__ for c in LAYOUT_CASES])
+def test_layouts_match_reference_sql(spark, sf_dir, job, sql, digits):
+    assert_same(job(spark, sf_dir), duck_for(sf_dir), sql, digits)
+
+
+@pytest.mark.parametrize("job,sql,digits", LAYOUT_CASES, ids=[c[0].__name__ for c in LAYOUT_CASES])
+def test_layouts_match_reference_sql_on_odd_rows(spark, odd_dir, job, sql, digits):
+    assert_same(job(spark, odd_dir), duck_for(odd_dir), sql, digits)
+
+
+DESCENT_CASES = [
+    (passengers.passenger_svm_accuracy, ref.PASSENGER_SVM_ACCURACY, 12),
+    (passengers.passenger_logistic_weights, ref.PASSENGER_LOGISTIC_WEIGHTS, 9),
+    (houses.house_price_linear_fit, ref.HOUSE_PRICE_LINEAR_FIT, 7),
+]
+
+
+@pytest.mark.parametrize("job,sql,digits", DESCENT_CASES, ids=[c[0].__name__ for c in DESCENT_CASES])
+def test_descent_matches_unrolled_sql(spark, sf_dir, job, sql, digits):
+    assert_same(job(spark, sf_dir), duck_for(sf_dir), sql, digits)
