@@ -411,3 +411,99 @@ SELECT house_id, mo_sold, yr_sold, y AS actual, list_dot_product(v, (SELECT w FR
 PASSENGER_SVM_ACCURACY = _svm_accuracy()
 PASSENGER_LOGISTIC_WEIGHTS = _logistic_weights()
 HOUSE_PRICE_LINEAR_FIT = _linear_fit()
+
+
+def _svm_roc_auc() -> str:
+    head = unrolled_descent(PASSENGER_SCALED_FEATURES, "hinge", 1.0, 0.01, "l2", 10)
+    return head + """,
+sc AS (SELECT list_dot_product(v, (SELECT w FROM w10)) AS score, y FROM x),
+per AS (SELECT score, COUNT(*) FILTER (WHERE y = 1) AS pos, COUNT(*) FILTER (WHERE y = 0) AS neg
+        FROM sc GROUP BY score),
+cum AS (SELECT pos, neg, COALESCE(SUM(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS neg_before FROM per)
+SELECT CAST(SUM(pos) AS BIGINT) AS n_pos, CAST(SUM(neg) AS BIGINT) AS n_neg,
+       CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0
+            THEN SUM(pos * (neg_before + 0.5 * neg)) / (SUM(pos) * SUM(neg)) END AS auc_roc
+FROM cum"""
+
+
+def _naive_bayes_sweep() -> str:
+    from cairn.plans.passengers import NB_SMOOTHING
+
+    lams = ", ".join(f"({v!r})" for v in NB_SMOOTHING)
+    return f"""
+WITH f AS ({PASSENGER_FEATURES_INTERLEAVED}),
+l AS (SELECT ROW_NUMBER() OVER () AS rid, label, features FROM f WHERE label IS NOT NULL),
+u AS (SELECT rid, label, UNNEST(features) AS x, UNNEST(range(len(features))) AS j FROM l),
+dims AS (SELECT MAX(len(features)) AS d, COUNT(*) AS n FROM l),
+cls AS (SELECT * FROM (VALUES (0.0), (1.0)) t(c)),
+slots AS (SELECT DISTINCT j FROM u),
+nc AS (SELECT cls.c, COUNT(l.rid) AS n_c FROM cls LEFT JOIN l ON l.label = cls.c GROUP BY cls.c),
+s AS (SELECT cls.c, slots.j, COALESCE(SUM(u.x), 0) AS s FROM cls CROSS JOIN slots
+      LEFT JOIN u ON u.label = cls.c AND u.j = slots.j GROUP BY cls.c, slots.j),
+tot AS (SELECT c, SUM(s) AS tot FROM s GROUP BY c),
+lam AS (SELECT * FROM (VALUES {lams}) t(lam)),
+theta AS (SELECT lam.lam, s.c, s.j, LN((s.s + lam.lam) / (tot.tot + dims.d * lam.lam)) AS th
+          FROM s JOIN tot ON tot.c = s.c CROSS JOIN lam CROSS JOIN dims),
+prior AS (SELECT lam.lam, nc.c, LN((nc.n_c + lam.lam) / (dims.n + 2 * lam.lam)) AS pr
+          FROM nc CROSS JOIN lam CROSS JOIN dims),
+score AS (SELECT t.lam, u.rid, t.c, SUM(t.th * u.x) AS sx FROM u JOIN theta t ON t.j = u.j GROUP BY t.lam, u.rid, t.c),
+full_score AS (SELECT score.lam, score.rid, score.c, score.sx + prior.pr AS total
+               FROM score JOIN prior ON prior.lam = score.lam AND prior.c = score.c),
+pred AS (SELECT lam, rid,
+                CASE WHEN (SELECT n_c FROM nc WHERE c = 1.0) = 0 THEN 0.0
+                     WHEN (SELECT n_c FROM nc WHERE c = 0.0) = 0 THEN 1.0
+                     WHEN MAX(total) FILTER (WHERE c = 1.0) > MAX(total) FILTER (WHERE c = 0.0) THEN 1.0
+                     ELSE 0.0 END AS p
+         FROM full_score GROUP BY lam, rid),
+acc AS (SELECT pred.lam, AVG(CASE WHEN pred.p = l.label THEN 1.0 ELSE 0.0 END) AS accuracy
+        FROM pred JOIN l ON l.rid = pred.rid GROUP BY pred.lam)
+SELECT lam AS smoothing, accuracy, CAST(ROW_NUMBER() OVER (ORDER BY accuracy DESC, lam) AS INTEGER) AS rank
+FROM acc"""
+
+
+def _holdout_descent() -> str:
+    """CTEs of the hold-out linear sweep: standardised train (x) and test (te) rows and w0..w100."""
+    from cairn.plans.houses import HOLDOUT_ITERATIONS
+
+    sample = "('0x' || substr(md5('42:' || CAST(house_id AS VARCHAR)), 1, 8))::BIGINT < 0.2 * 4294967296"
+    rows = f"""SELECT ROW_NUMBER() OVER () AS rid, house_id, label, features,
+       CASE WHEN {sample} THEN 'test' ELSE 'train' END AS split
+       FROM ({HOUSE_FEATURES_NA_LEVEL}) f WHERE label IS NOT NULL"""
+    scaled = f"""
+WITH r AS ({rows}),
+u AS (SELECT rid, split, label, UNNEST(features) AS x, UNNEST(range(len(features))) AS position FROM r),
+s AS (SELECT position, AVG(x) AS m, COALESCE(STDDEV_SAMP(x), 0) AS sd FROM u WHERE split = 'train' GROUP BY position)
+SELECT split, label, LIST(CASE WHEN s.sd = 0 THEN 0.0 ELSE (u.x - s.m) / s.sd END ORDER BY u.position) AS features
+FROM u JOIN s ON s.position = u.position GROUP BY rid, split, label"""
+    head = unrolled_descent(f"SELECT * FROM ({scaled}) z WHERE split = 'train'", "squared", 0.01, 0.0, "l2",
+                            max(HOLDOUT_ITERATIONS))
+    head += f""",
+te AS MATERIALIZED (SELECT label AS y, features AS v FROM ({scaled}) z WHERE split = 'test')"""
+    return head
+
+
+def _holdout_sweep() -> str:
+    from cairn.plans.houses import HOLDOUT_ITERATIONS
+
+    points = "\nUNION ALL ".join(
+        f"""SELECT {t} AS iterations, COUNT(*) AS n_test, AVG(POW(y - p, 2)) AS mse, AVG(ABS(y - p)) AS mae,
+       COUNT(*) FILTER (WHERE p <= -1) AS n_invalid,
+       CASE WHEN COUNT(*) FILTER (WHERE p <= -1) = 0 THEN SQRT(AVG(POW(LN(y + 1) - LN(p + 1), 2))) END AS rmsle
+FROM (SELECT y, list_dot_product(v, (SELECT w FROM w{t})) AS p FROM te)""" for t in HOLDOUT_ITERATIONS)
+    return _holdout_descent() + f""",
+pts AS ({points})
+SELECT CAST(iterations AS INTEGER) AS iterations, n_test, mse, mae, rmsle, n_invalid,
+       CAST(ROW_NUMBER() OVER (ORDER BY rmsle ASC NULLS LAST, iterations) AS INTEGER) AS rank
+FROM pts"""
+
+
+def _holdout_weights() -> str:
+    return _holdout_descent() + """
+SELECT CAST(UNNEST(range(len(w))) AS INTEGER) AS position, UNNEST(w) AS weight FROM w100"""
+
+
+PASSENGER_SVM_ROC_AUC = _svm_roc_auc()
+PASSENGER_NAIVE_BAYES_SWEEP = _naive_bayes_sweep()
+HOUSE_PRICE_LINEAR_HOLDOUT_SWEEP = _holdout_sweep()
+HOUSE_LINEAR_WEIGHTS = _holdout_weights()

@@ -85,3 +85,16 @@ DESCENT_CASES = [
 @pytest.mark.parametrize("job,sql,digits", DESCENT_CASES, ids=[c[0].__name__ for c in DESCENT_CASES])
 def test_descent_matches_unrolled_sql(spark, sf_dir, job, sql, digits):
     assert_same(job(spark, sf_dir), duck_for(sf_dir), sql, digits)
+
+
+MORE_CASES = [
+    (passengers.passenger_svm_roc_auc, ref.PASSENGER_SVM_ROC_AUC, 9),
+    (passengers.passenger_naive_bayes_sweep, ref.PASSENGER_NAIVE_BAYES_SWEEP, 12),
+    (houses.house_price_linear_holdout_sweep, ref.HOUSE_PRICE_LINEAR_HOLDOUT_SWEEP, 7),
+    (houses.house_linear_weights, ref.HOUSE_LINEAR_WEIGHTS, 7),
+]
+
+
+@pytest.mark.parametrize("job,sql,digits", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_models_match_reference_sql(spark, sf_dir, job, sql, digits):
+    assert_same(job(spark, sf_dir), duck_for(sf_dir), sql, digits)
