@@ -122,10 +122,10 @@ def _arrays(batch: pa.RecordBatch, n_slots: int, with_bias: bool) -> tuple[np.nd
 DRIVER_REDUCE_LIMIT = 4_000_000
 
 
-def _row_sums(parts: DataFrame, n_rows: int, width: int) -> np.ndarray:
+def _row_sums(parts: DataFrame, n_rows: int, width: int, n_parts: int) -> np.ndarray:
     """Sum partial rows (k, v array<double>) by k; an (n_rows x width) result."""
     out = np.zeros((n_rows, width))
-    if parts.rdd.getNumPartitions() * n_rows * width <= DRIVER_REDUCE_LIMIT:
+    if n_parts * n_rows * width <= DRIVER_REDUCE_LIMIT:
         for r in parts.collect():
             out[r["k"]] += np.asarray(r["v"], dtype=np.float64)
         return out
@@ -135,9 +135,16 @@ def _row_sums(parts: DataFrame, n_rows: int, width: int) -> np.ndarray:
     return out
 
 
-def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width: int, block_fn) -> np.ndarray:
-    """Run ``block_fn(y, x) -> (n_rows x width)`` on every Arrow batch and sum the results."""
+def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width: int, block_fn,
+              n_parts: int | None = None) -> np.ndarray:
+    """Run ``block_fn(y, x) -> (n_rows x width)`` on every Arrow batch and sum the results.
+
+    ``n_parts`` (the partition count of ``data``) may be passed by loops that
+    call this repeatedly on the same input, to skip re-planning it.
+    """
     ship_package(data.sparkSession)
+    if n_parts is None:
+        n_parts = data.rdd.getNumPartitions()
 
     def kernel(batches):
         acc = np.zeros((n_rows, width))
@@ -150,7 +157,7 @@ def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width
             [pa.array(np.arange(n_rows, dtype=np.int32)), pa.array(list(acc), pa.list_(pa.float64()))],
             names=["k", "v"])
 
-    return _row_sums(data.mapInArrow(kernel, "k int, v array<double>"), n_rows, width)
+    return _row_sums(data.mapInArrow(kernel, "k int, v array<double>"), n_rows, width, n_parts)
 
 
 def _rows(df: DataFrame, label: str, features: str) -> DataFrame:
@@ -241,6 +248,7 @@ def descend(fit: DataFrame, loss: str, settings: Sequence[Setting], iterations:
                 tracks.snapshot(t)
         return tracks.result(stops)
     rows = _rows(fit, label, features).persist(StorageLevel.MEMORY_AND_DISK)
+    n_parts = rows.rdd.getNumPartitions()
     try:
         n = None
         for t in range(1, stops[-1] + 1):
@@ -254,7 +262,7 @@ def descend(fit: DataFrame, loss: str, settings: Sequence[Setting], iterations:
                     out[-1, 0] = len(y)
                     return out
 
-                sums = _partials(rows, n_slots, with_bias, len(live) + 1, d, block)
+                sums = _partials(rows, n_slots, with_bias, len(live) + 1, d, block, n_parts)
                 n = int(round(sums[-1, 0]))
                 tracks.advance(live, sums[:-1] / max(n, 1), t)
             if t in stops:
