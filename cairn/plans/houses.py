@@ -330,9 +330,15 @@ def tree_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train.select("label", "fv"), test.select("label", "fv")
 
 
+# Smallest number of training rows a tree leaf may hold.  Without it, deep trees
+# with very few bins grow leaves of one or two sales and predict worse than the mean.
+TREE_MIN_LEAF_ROWS = 10
+
+
 def _tree(depth: int, bins: int) -> DecisionTreeRegressor:
     return DecisionTreeRegressor(featuresCol="fv", labelCol="label", impurity="variance",
-                                 maxDepth=depth, maxBins=bins, seed=SEED)
+                                 maxDepth=depth, maxBins=bins, minInstancesPerNode=TREE_MIN_LEAF_ROWS,
+                                 seed=SEED)
 
 
 def house_price_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:

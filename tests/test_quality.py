@@ -86,3 +86,12 @@ def test_als_prediction_is_factor_dot_and_beats_mean(spark, sf_dir):
     for lst in by_user.values():
         preds = [p for _, p in sorted(lst)]
         assert preds == sorted(preds, reverse=True) and len(preds) <= 10
+
+
+def test_deeper_trees_beat_the_mean(spark, sf_dir):
+    train, test = houses.tree_rows(houses.listings(spark, sf_dir))
+    mean = train.agg(F.avg("label")).collect()[0][0]
+    mean_mse = test.agg(F.avg(F.pow(F.col("label") - F.lit(mean), 2))).collect()[0][0]
+    grid = houses.house_price_tree_grid(spark, sf_dir).collect()
+    assert len(grid) == 49 and sorted(r["rank"] for r in grid) == list(range(1, 50))
+    assert all(r["mse"] < mean_mse for r in grid if r["max_depth"] >= 3)
