@@ -13,7 +13,6 @@ from __future__ import annotations
 import itertools
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
@@ -24,8 +23,7 @@ from cairn.functions.columns import decimal_or_null
 from cairn.functions.vectors import dot, vector_literal
 from cairn.operators import descent
 from cairn.operators.features import (
-    Index, Layout, Number, OneHot, block_widths, collect_dictionaries, encode, slot_moments,
-    standardize, width,
+    Index, Layout, Number, OneHot, collect_dictionaries, encode, slot_moments, standardize, width,
 )
 from cairn.operators.metrics import nulls_last, rank_rows, regression_metrics
 from cairn.operators.ordering import row_index

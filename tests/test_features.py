@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from cairn.operators.features import Layout, Number, OneHot, Index, block_widths, encode, width
+from cairn.operators.features import Index, Layout, Number, OneHot, block_widths, encode
 from cairn.operators.profiling import category_dictionary, category_text
 from cairn.plans import houses, passengers
 
@@ -62,7 +62,7 @@ def test_house_layout_widths(spark, sf_dir):
     for layout, job in ((houses.DROP_NA, houses.house_features_drop_na),
                         (houses.NA_LEVEL, houses.house_features_na_level),
                         (houses.ORDINAL, houses.house_features_ordinal)):
-        total, start = 0, 0
+        start = 0
         for b in layout.blocks:
             slots, first = widths[(layout.name, b.column)]
             assert first == start
