@@ -7,6 +7,9 @@ are kept whatever their delay: there is no watermark, and the de-duplication
 and window state live in the RocksDB state store, spread over the shuffle
 partitions.
 
+Each trigger takes at most ``max_files_per_trigger`` new files, which bounds
+the size of a micro-batch when a backlog has built up.
+
 * :func:`ingest` appends each new distinct rating to a Parquet table through
   the file sink, whose commit log makes the output exactly-once.
 * :func:`hourly_item_counts` keeps a count and mean rating per film and UTC
@@ -34,7 +37,7 @@ def _log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 
 
 def ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-           max_files_per_trigger: int | None = 1) -> StreamingQuery:
+           max_files_per_trigger: int | None = 1000) -> StreamingQuery:
     """Process every log file now in ``source_dir`` into the ratings table and stop."""
     deduped = _log_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(list(KEY))
     query = (deduped.writeStream.format("parquet").outputMode("append")
@@ -56,7 +59,7 @@ def _write_changes(out_dir: str):
 
 
 def hourly_item_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                       max_files_per_trigger: int | None = 1000) -> StreamingQuery:
     """Update per-film, per-hour counts and mean ratings from every log file now present."""
     deduped = _log_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(list(KEY))
     counts = deduped.groupBy("item_id", F.window("rated_at", "1 hour").alias("w")).agg(
