@@ -32,7 +32,7 @@ from cairn.operators.profiling import (
     value_counts,
 )
 from cairn.operators.sampling import hash_sample, train_test_split, with_split
-from cairn.session import job_folder
+from cairn.session import job_folder, publish
 from cairn.sources.tables import HOUSES, read_table
 
 # The twenty category columns with dictionaries, in table order.
@@ -239,10 +239,14 @@ def house_feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- linear price models
 
-def house_price_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten descent steps (step 0.1, no penalty) on standardised first-layout features;
-    predicted price for every priced sale (NULL if the fit diverged)."""
-    feats, n_slots = encoded(listings(spark, data_dir), DROP_NA)
+def linear_fit(df: DataFrame) -> DataFrame:
+    """Ten descent steps (step 0.1, no penalty) on standardised first-layout features of a
+    listings table; predicted price for every priced sale (NULL if the fit diverged).
+
+    Dictionaries are built before encoding; divergence gives NULL predictions
+    instead of an error.
+    """
+    feats, n_slots = encoded(df, DROP_NA)
     priced = feats.where(F.col("label").isNotNull())
     means, sds, _ = slot_moments(priced, "features", n_slots)
     scaled = priced.select("house_id", "mo_sold", "yr_sold", "label",
@@ -252,6 +256,11 @@ def house_price_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("house_id", "mo_sold", "yr_sold", F.col("label").alias("actual"), pred.alias("predicted"))
 
 
+def house_price_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-step linear price fit on the listings table of a data folder."""
+    return linear_fit(listings(spark, data_dir))
+
+
 def holdout_rows(df: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Priced second-layout rows split by the house hash; slots standardised with train statistics."""
     feats, n_slots = encoded(df, NA_LEVEL)
@@ -277,9 +286,10 @@ def house_price_linear_holdout_sweep(spark: SparkSession, data_dir: str) -> Data
     _, metrics, _ = _holdout_sweep(spark, data_dir)
     rows = [dict(iterations=t, **m) for t, m in zip(HOLDOUT_ITERATIONS, metrics)]
     rank_rows(rows, lambda r: (nulls_last(r["rmsle"]), r["iterations"]))
-    return spark.createDataFrame(
+    board = spark.createDataFrame(
         [(r["iterations"], r["n"], r["mse"], r["mae"], r["rmsle"], r["n_invalid"], r["rank"]) for r in rows],
         "iterations int, n_test bigint, mse double, mae double, rmsle double, n_invalid bigint, rank int")
+    return publish(board, "house_linear_holdout_leaderboard")
 
 
 def house_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,11 +372,12 @@ def house_price_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     test.unpersist()
     rows = [r.asDict() for r in res]
     rank_rows(rows, lambda r: (nulls_last(r["rmsle"]), r["max_depth"], r["max_bins"]))
-    return spark.createDataFrame(
+    board = spark.createDataFrame(
         [(r["max_depth"], r["max_bins"], TREE_LABEL % (r["max_depth"], r["max_bins"]), r["mse"], r["mae"],
           r["rmsle"], r["n_invalid"], r["rank"]) for r in rows],
         "max_depth int, max_bins int, label string, mse double, mae double, rmsle double, "
         "n_invalid bigint, rank int")
+    return publish(board, "house_tree_leaderboard")
 
 
 def house_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +408,8 @@ def house_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _price_rows(listings(spark, data_dir))
     model = price_model(rows.where(F.col("label").isNotNull()))
     scored = model.transform(rows.where(F.col("label").isNull()))
-    return scored.select("house_id", "mo_sold", "yr_sold", F.expm1("prediction").alias("predicted_price"))
+    prices = scored.select("house_id", "mo_sold", "yr_sold", F.expm1("prediction").alias("predicted_price"))
+    return publish(prices, "house_price_predictions")
 
 
 def price_holdout_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import recommend
 from cairn.operators.relational import top_k_per_group
+from cairn.session import job_folder, publish
 from cairn.sources.tables import RATINGS, TITLES, read_table
 
 QUERY_ITEM = 50
@@ -60,14 +61,27 @@ def title_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's latest non-NULL rating with its number of rating times, merged from the log."""
-    return recommend.current_view(recommend.merge_latest(None, ratings_log(spark, data_dir)))
+    """Each pair's latest non-NULL rating with its number of rating times.
+
+    The log is merged into the current-ratings table keyed by (user_id,
+    item_id); the merged table is written and read back.
+    """
+    table = publish(recommend.merge_latest(None, ratings_log(spark, data_dir)), "current_ratings")
+    return recommend.current_view(table)
 
 
 def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log rows that fail validation (NULL, non-star rating, unknown film), with the reason."""
+    """Log rows that fail validation (NULL, non-star rating, unknown film), with the reason.
+
+    One pass writes the validated ratings and the quarantine as two partitions
+    of a status-partitioned table; the quarantine is returned.
+    """
     checked = recommend.validate_ratings(ratings_log(spark, data_dir), catalogue(spark, data_dir))
-    return checked.where(F.col("reason").isNotNull())
+    status = F.when(F.col("reason").isNull(), F.lit("validated")).otherwise(F.lit("quarantine"))
+    path = job_folder(spark, "rating_validation")
+    checked.withColumn("status", status).write.partitionBy("status").parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("status") == "quarantine").select("user_id", "item_id", "rating", "rated_at", "reason")
 
 
 def rating_matrix_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +153,23 @@ def movie_als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "item_id", "rating", "prediction")
 
 
+def recommendations_with_titles(model: ALSModel, titles: DataFrame) -> DataFrame:
+    recs = recommend.recommend_all(model, TOP_K)
+    return recs.join(titles.select("item_id", "title"), "item_id", "left").select(
+        "user_id", "rank", "item_id", "title", "predicted_rating")
+
+
+def als_recommendations(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Fit the factorisation once on a ratings log and catalogue and write ten
+    recommendations per user with titles."""
+    model = recommend.fit_als(recommend.training_ratings(ratings, titles), ALS_RANK, ALS_ITERATIONS, ALS_REG)
+    return publish(recommendations_with_titles(model, titles), "movie_recommendations")
+
+
 def movie_als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten recommended films per user (rated films not excluded) with titles."""
-    recs = recommend.recommend_all(factorisation(spark, data_dir), TOP_K)
-    titles = catalogue(spark, data_dir).select("item_id", "title")
-    return recs.join(titles, "item_id", "left").select("user_id", "rank", "item_id", "title", "predicted_rating")
+    """Ten recommended films per user (rated films not excluded) with titles, written and returned."""
+    recs = recommendations_with_titles(factorisation(spark, data_dir), catalogue(spark, data_dir))
+    return publish(recs, "movie_recommendations")
 
 
 def movie_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +181,9 @@ def movie_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_cosine_topk_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every film's ten most similar films by cosine of factor vectors."""
-    return recommend.all_similar_items(factorisation(spark, data_dir).itemFactors, TOP_K)
+    """Every film's ten most similar films by cosine of factor vectors, written as a table."""
+    table = recommend.all_similar_items(factorisation(spark, data_dir).itemFactors, TOP_K)
+    return publish(table, "similar_items")
 
 
 def als_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from cairn.operators.features import (
 )
 from cairn.operators.metrics import nulls_last, rank_rows, roc_auc
 from cairn.operators.profiling import category_dictionary, category_text, slot_summary, value_counts
+from cairn.session import publish
 from cairn.sources.tables import PASSENGERS, read_table
 
 CATEGORY_COLUMNS = ("pclass", "sex", "sibsp", "parch", "embarked")
@@ -152,10 +153,15 @@ def passenger_svm_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_rows bigint, n_correct bigint, accuracy double, iterations_run int")
 
 
-def _grid_search(spark: SparkSession, data_dir: str, loss: str, label_fmt: str) -> DataFrame:
-    """Scale once, run all 72 trajectories in one barrier job with snapshots at each
-    iteration count, score the 360 snapshots on the training rows, rank them."""
-    scaled, n_slots = scaled_labelled(manifest(spark, data_dir))
+def grid_search(df: DataFrame, loss: str, label_fmt: str) -> DataFrame:
+    """Leaderboard of the 360-point descent grid on a passenger manifest.
+
+    Features are scaled once and persisted; the 72 (step, penalty, type)
+    trajectories advance together with snapshots at each iteration count, and
+    the 360 snapshots are scored on the training rows in one pass.
+    """
+    spark = df.sparkSession
+    scaled, n_slots = scaled_labelled(df)
     settings = _grid_settings()
     scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     snaps = descent.descend(scaled, loss, settings, GRID_ITERATIONS, n_slots)
@@ -175,14 +181,20 @@ def _grid_search(spark: SparkSession, data_dir: str, loss: str, label_fmt: str)
                                  GRID_SCHEMA)
 
 
+def svm_grid_search(df: DataFrame) -> DataFrame:
+    """Linear SVM leaderboard over 360 settings of a manifest, ranked by training accuracy."""
+    return grid_search(df, descent.HINGE, SVM_LABEL)
+
+
 def passenger_svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear SVM tuned over 360 settings, ranked by training accuracy."""
-    return _grid_search(spark, data_dir, descent.HINGE, SVM_LABEL)
+    """Linear SVM tuned over 360 settings; the ranked leaderboard is written and returned."""
+    return publish(svm_grid_search(manifest(spark, data_dir)), "passenger_svm_leaderboard")
 
 
 def passenger_logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression by descent over the same 360 settings, ranked by training accuracy."""
-    return _grid_search(spark, data_dir, descent.LOGISTIC, LOGISTIC_LABEL)
+    """Logistic descent over the same 360 settings; the ranked leaderboard is written and returned."""
+    board = grid_search(manifest(spark, data_dir), descent.LOGISTIC, LOGISTIC_LABEL)
+    return publish(board, "passenger_logistic_leaderboard")
 
 
 def passenger_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,8 +264,9 @@ def passenger_naive_bayes_sweep(spark: SparkSession, data_dir: str) -> DataFrame
     rows = [{"smoothing": lam, "accuracy": counts[f"c{i}"] / counts["n"] if counts["n"] else None}
             for i, lam in enumerate(NB_SMOOTHING)]
     rank_rows(rows, lambda r: (nulls_last(r["accuracy"], descending=True), r["smoothing"]))
-    return spark.createDataFrame([(r["smoothing"], r["accuracy"], r["rank"]) for r in rows],
-                                 "smoothing double, accuracy double, rank int")
+    board = spark.createDataFrame([(r["smoothing"], r["accuracy"], r["rank"]) for r in rows],
+                                  "smoothing double, accuracy double, rank int")
+    return publish(board, "passenger_naive_bayes_leaderboard")
 
 
 # ---------------------------------------------------------------- scoring
@@ -272,8 +285,9 @@ def passenger_survival_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = survival_model(data.where(F.col("label").isNotNull()))
     scored = model.transform(data.where(F.col("label").isNull()))
     prob = vector_to_array(F.col("probability"))[1]
-    return scored.select("passenger_id", prob.alias("probability"),
-                         F.when(prob > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"))
+    scores = scored.select("passenger_id", prob.alias("probability"),
+                           F.when(prob > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"))
+    return publish(scores, "passenger_survival_scores")
 
 
 def survival_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cairn.functions.columns import byte_length, char_length
 from cairn.operators.profiling import approx_quantiles
 from cairn.operators.relational import cogroup_values, left_join_chain
+from cairn.session import publish
 from cairn.sources.tables import PAIRS, read_table
 
 LENGTH_BUCKET = 20
@@ -31,10 +32,17 @@ def _side_lengths(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return first, second
 
 
+def length_cogroup(df: DataFrame) -> DataFrame:
+    """Per question id of a pairs table, the sorted byte lengths of its texts as first and
+    as second question, written as a table."""
+    first, second = _side_lengths(df)
+    grouped = cogroup_values(first, second, "qid", "length", "lengths_as_q1", "lengths_as_q2")
+    return publish(grouped, "question_lengths")
+
+
 def question_length_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per question id, the sorted byte lengths of its texts as first and as second question."""
-    first, second = _side_lengths(pairs(spark, data_dir))
-    return cogroup_values(first, second, "qid", "length", "lengths_as_q1", "lengths_as_q2")
+    """Grouped question lengths of the pairs table of a data folder."""
+    return length_cogroup(pairs(spark, data_dir))
 
 
 def question_length_join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +94,8 @@ def question_catalogue_of(df: DataFrame) -> DataFrame:
 
 
 def question_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct questions over both positions with pair and duplicate counts."""
-    return question_catalogue_of(pairs(spark, data_dir))
+    """Distinct questions over both positions with pair and duplicate counts, written as a table."""
+    return publish(question_catalogue_of(pairs(spark, data_dir)), "question_catalogue")
 
 
 def question_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

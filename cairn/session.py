@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -96,3 +96,12 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Write a result table to a fresh folder under the shared checkpoint root and
+    return it read back, so downstream readers see exactly what was stored."""
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
