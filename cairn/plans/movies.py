@@ -63,10 +63,11 @@ def title_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's latest non-NULL rating with its number of rating times.
 
-    The log is merged into the current-ratings table keyed by (user_id,
-    item_id); the merged table is written and read back.
+    The log is upserted into a current-ratings table keyed by (user_id,
+    item_id), stored as versions under the shared folder; any split of the log
+    into batches, merged in any order, gives the same table.
     """
-    table = publish(recommend.merge_latest(None, ratings_log(spark, data_dir)), "current_ratings")
+    table = recommend.upsert_current(spark, job_folder(spark, "current_ratings"), ratings_log(spark, data_dir))
     return recommend.current_view(table)
 
 
