@@ -43,3 +43,18 @@ def test_roc_auc_with_ties(spark):
 def test_roc_auc_single_class(spark):
     df = spark.createDataFrame([(0.1, 1.0), (0.2, 1.0)], "score double, label double")
     assert roc_auc(df, "score", "label").collect()[0]["auc_roc"] is None
+
+
+def test_pr_auc_matches_spark_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from cairn.operators.metrics import pr_auc
+
+    scores = [0.1, 0.4, 0.4, 0.35, 0.8, 0.8, 0.8, -1.0, 0.0, 0.4, 2.0, 0.35, 0.05, 0.9]
+    labels = [0, 1, 0, 1, 1, 0, 1, 0, 0, 1, 1, 0, 1, 0]
+    df = spark.createDataFrame(list(zip(scores, [float(v) for v in labels])), "score double, label double")
+    got = pr_auc(df.repartition(3), "score", "label").collect()[0]
+    want = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderPR",
+                                         numBins=0).evaluate(df)
+    assert got["n_pos"] == 7 and got["n_neg"] == 7
+    assert abs(got["auc_pr"] - want) < 1e-12
