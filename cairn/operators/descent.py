@@ -247,7 +247,13 @@ def descend(fit: DataFrame, loss: str, settings: Sequence[Setting], iterations:
             if t in stops:
                 tracks.snapshot(t)
         return tracks.result(stops)
-    rows = _rows(fit, label, features).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _rows(fit, label, features)
+    # Every iteration runs one task per partition; more partitions than about two
+    # per core only add scheduling, so merge them (narrowly, without a shuffle).
+    cap = 2 * max(1, fit.sparkSession.sparkContext.defaultParallelism)
+    if rows.rdd.getNumPartitions() > cap:
+        rows = rows.coalesce(cap)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     n_parts = rows.rdd.getNumPartitions()
     try:
         n = None
