@@ -35,6 +35,10 @@ PATTERNS = 2
 MODEL_FEATURES = 3000
 #: A feature must stand in as many documents of the sample.
 LEAST_DOCUMENTS = 3
+#: The share of toxic documents among those with a feature, for the classifier and for the lexicons.
+TELLING, PRECISE = 0.4, 0.8
+#: Log odds that a human label adds to the verdict of the voters.
+LABEL_WEIGHT = 4.0
 
 GAPS = np.ones(256, dtype=bool)
 GAPS[97:123] = GAPS[128:] = False
@@ -107,11 +111,13 @@ class LabelModel:
             posterior = model.probability(votes)
         return model
 
-    def probability(self, votes: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(votes @ self.weights + self.offset, -30, 30)))
+    def probability(self, votes: np.ndarray, label: np.ndarray | float = 0.5) -> np.ndarray:
+        """The probability given the votes and, where there is one, a human label, which may be wrong."""
+        odds = np.clip(votes @ self.weights + self.offset, -LABEL_WEIGHT, LABEL_WEIGHT) + LABEL_WEIGHT * (2 * label - 1)
+        return 1 / (1 + np.exp(-odds))
 
 
-def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 1.0, turns: int = 400) -> tuple[np.ndarray, float]:
+def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.03, turns: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilities, by accelerated gradient steps."""
     rows, width = x.shape
     weights, offset = np.zeros(width + 1), np.log((target.mean() + 1e-6) / (1 - target.mean() + 1e-6))
@@ -145,13 +151,14 @@ def choose_voters(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray) ->
     total = np.bincount(buckets, minlength=BUCKETS)
     expected = total * toxic / len(labels)
     score = np.where(total >= LEAST_DOCUMENTS, (ones - expected) / np.sqrt(expected + 1), 0)
-    precise = np.where(ones >= 0.8 * total, score, 0)
+    precise = np.where(ones >= PRECISE * total, score, 0)
     best = np.argsort(-precise, kind="stable")[:LEXICON_WORDS]
     best = best[precise[best] > 0]
     lexicon = np.zeros(BUCKETS, np.int8)
     lexicon[best] = 1 + np.arange(len(best)) % LEXICONS
-    telling = np.argsort(-np.abs(score), kind="stable")[:MODEL_FEATURES]
-    return lexicon, telling[score[telling] != 0]
+    score = np.where(ones >= TELLING * total, score, 0)
+    telling = np.argsort(-score, kind="stable")[:MODEL_FEATURES]
+    return lexicon, telling[score[telling] > 0]
 
 
 def votes_of(column: pa.Array, lexicon: np.ndarray) -> np.ndarray:
@@ -212,7 +219,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     used = place[buckets] >= 0
     x = np.zeros((len(truth), len(telling)), np.float32)
     x[rows[used], place[buckets[used]]] = 1
-    learned, offset = fit_linear(x, model.probability(sample_votes))
+    learned, offset = fit_linear(x, model.probability(sample_votes, truth))
     weights = np.zeros(BUCKETS, np.float32)
     weights[telling] = learned
     return ToxicityModel(weights, offset)
