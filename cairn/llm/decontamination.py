@@ -55,12 +55,18 @@ def window_hashes(words: Column, step: int = 1) -> Column:
         .otherwise(F.array().cast("array<bigint>"))
 
 
+def first_places(windows: DataFrame, owner: str, at: str, *more: str) -> DataFrame:
+    """Each distinct ``window`` of an owner once, at its first place, so that texts which repeat
+    themselves do not multiply when they meet."""
+    return windows.groupBy(owner, "window", *more).agg(F.min(at).alias(at))
+
+
 def benchmark_windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     """The windows of all items: ``item``, ``item_at``, ``window``, ``item_windows`` and the item's ``item_words``."""
     words = benchmark.select(F.col(item).alias("item"), marked_words(F.col(text)).alias("item_words")).withColumn("template", template(F.col("item_words")))
     parts = words.select("item", "item_words", F.posexplode(window_hashes(F.col("template"))).alias("item_at", "window"))
     plain = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW), lambda w: w >= F.lit("\u0004")))
-    telling = parts.where(plain >= LEAST_PLAIN)
+    telling = first_places(parts.where(plain >= LEAST_PLAIN), "item", "item_at", "item_words")
     sizes = telling.groupBy("item").agg(F.count("*").alias("item_windows"))
     return telling.join(sizes, telling["item"].eqNullSafe(sizes["item"])).drop(sizes["item"])
 
@@ -76,8 +82,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                     item_text: str = "text", coverage: float = COVERAGE) -> DataFrame:
     """The benchmark items that documents contain: one row per document and item.
 
-    Returns ``key``, ``item``, ``coverage`` (the share of the item's windows found, all windows
-    with agreeing values) and ``same_values`` (false if numbers, names or units were changed).
+    Returns ``key``, ``item``, ``coverage`` (the share of the item's distinct windows found, with
+    agreeing values) and ``same_values`` (false if numbers, names or units were changed).
     A copy needs four matching windows in a row, so items of fewer than eleven words are too short
     to tell and match nothing, as do NULL and empty texts.  Repeated rows count once.  A NULL key is a key like any other.
     """
@@ -88,12 +94,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     if places.count() <= BROADCAST_WINDOWS:
         places = F.broadcast(places)
     templates = docs.select(F.col(key).alias("doc"), template(marked_words(F.col(text))).alias("template"))
-    touched = templates.select("doc", F.explode(window_hashes(F.col("template"), STRIDE)).alias("window")).join(places, "window")
+    touched = templates.select("doc", F.explode(window_hashes(F.col("template"), STRIDE)).alias("window")).join(places, "window", "left_semi")
     touched = stored(touched.select(F.col("doc").alias("d")).distinct(), "touched_documents")
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(touched, F.col("doc").eqNullSafe(F.col("d")), "left_semi")
     texts = stored(texts.select("doc", marked_words(F.col("text")).alias("doc_words")), "touched_words")
     templates = texts.select("doc", template(F.col("doc_words")).alias("template"))
-    windows = templates.select("doc", F.posexplode(window_hashes(F.col("template"))).alias("doc_at", "window"))
+    windows = first_places(templates.select("doc", F.posexplode(window_hashes(F.col("template"))).alias("doc_at", "window")), "doc", "doc_at")
     hits = windows.join(places, "window").groupBy("doc", "item", "item_windows").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("places"))
     covered = F.size(F.array_distinct(F.transform("places", lambda p: p["item_at"])))
     likely = stored(hits.where(covered >= F.lit(coverage) * F.col("item_windows")), "likely_leaks")
