@@ -107,6 +107,19 @@ def house_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("x"), "n")
 
 
+NUMBER_COLUMNS = ("ms_subclass", "lot_frontage", "lot_area", "overall_qual", "overall_cond", "year_built", "year_remod_add", "mas_vnr_area",
+                  "gr_liv_area", "garage_cars", "garage_yr_blt", "pool_area", "misc_val", "mo_sold", "yr_sold", "sale_price")
+
+
+def house_number_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of each value of each number column, the value being its own chart position;
+    missing and unreadable values are counted together under a NULL position."""
+    sales = listings(spark, data_dir)
+    number = {c: decimal_or_null(c) if sales.schema[c].dataType.typeName() == "string" else F.col(c).cast("double") for c in NUMBER_COLUMNS}
+    return sales.select([x.alias(c) for c, x in number.items()]).unpivot([], list(NUMBER_COLUMNS), "column_name", "x") \
+        .groupBy("column_name", "x").agg(F.count("*").alias("n"))
+
+
 def house_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct, missing ('NA' or NULL), zero and numeric counts of every column but the id."""
     df = listings(spark, data_dir)
@@ -391,9 +404,10 @@ def house_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 def price_model(train: DataFrame) -> LinearRegression:
-    """Least squares on log price over second-layout features, solved from the Gram
-    matrix in one distributed pass (normal equations, small ridge penalty)."""
-    return LinearRegression(featuresCol="fv", labelCol="log_price", solver="normal", regParam=1e-3,
+    """Least squares on log price over second-layout features with a small ridge penalty.
+
+    Spark solves the normal equations in one pass, or iterates if the vectors are too wide for that."""
+    return LinearRegression(featuresCol="fv", labelCol="log_price", solver="auto", regParam=1e-3,
                             elasticNetParam=0.0, standardization=True).fit(train)
 
 

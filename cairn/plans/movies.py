@@ -1,14 +1,12 @@
 """Film ratings: catalogue lookups, current ratings, quality gates, factorisation
 and similar-item tables.
 
-The factorisation (rank 50, 10 iterations, regularisation 0.1) is fitted once
-per application and data folder and shared by the jobs that read its factors.
+Every job that needs the factorisation (rank 50, 10 iterations, regularisation
+0.1) fits it once on the ratings as they are when it runs.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +14,14 @@ from pyspark.sql import functions as F
 from cairn.operators import recommend
 from cairn.operators.relational import top_k_per_group
 from cairn.session import job_folder, publish
-from cairn.sources.tables import RATINGS, TITLES, read_table
+from cairn.sources.tables import RATING_SCHEMA, RATINGS, TITLES, read_table
 
 QUERY_ITEM = 50
 LOOKUP_IDS = (1, 50, 2147483647)
 TOP_K = 10
 ALS_RANK, ALS_ITERATIONS, ALS_REG = 50, 10, 0.1
 
-_MODELS: dict[tuple, ALSModel] = {}
-_LOCK = threading.Lock()
-
+CHOSEN_USERS = (7, 789, 2147483647)
 
 def ratings_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RATINGS)
@@ -36,13 +32,9 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factorisation(spark: SparkSession, data_dir: str) -> ALSModel:
-    """The ALS model of the current catalogued ratings, fitted once per application."""
-    key = (spark.sparkContext.applicationId, data_dir, ALS_RANK, ALS_ITERATIONS, ALS_REG)
-    with _LOCK:
-        if key not in _MODELS:
-            train = recommend.training_ratings(ratings_log(spark, data_dir), catalogue(spark, data_dir))
-            _MODELS[key] = recommend.fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG)
-        return _MODELS[key]
+    """The ALS model of the current catalogued ratings."""
+    train = recommend.training_ratings(ratings_log(spark, data_dir), catalogue(spark, data_dir))
+    return recommend.fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG)
 
 
 # ---------------------------------------------------------------- catalogue and log
@@ -64,10 +56,15 @@ def rating_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's latest non-NULL rating with its number of rating times.
 
     The log is upserted into a current-ratings table keyed by (user_id,
-    item_id), stored as versions under the shared folder; any split of the log
-    into batches, merged in any order, gives the same table.
+    item_id), stored as versions under the shared folder.  The newer half of the
+    log arrives first, then the late older half, then the newer half once more;
+    any split into batches, merged in any order, gives the same table.
     """
-    table = recommend.upsert_current(spark, job_folder(spark, "current_ratings"), ratings_log(spark, data_dir))
+    log, root = ratings_log(spark, data_dir), job_folder(spark, "current_ratings")
+    middle = log.agg(F.percentile_approx("rated_at", 0.5)).scalar()
+    newer, older = log.where(F.col("rated_at") >= middle), log.where(F.col("rated_at") < middle)
+    for batch in (newer, older, newer):
+        table = recommend.upsert_current(spark, root, batch)
     return recommend.current_view(table)
 
 
@@ -81,7 +78,7 @@ def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     status = F.when(F.col("reason").isNull(), F.lit("validated")).otherwise(F.lit("quarantine"))
     path = job_folder(spark, "rating_validation")
     checked.withColumn("status", status).write.partitionBy("status").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(f"{RATING_SCHEMA}, reason string, status string").parquet(path)
     return stored.where(F.col("status") == "quarantine").select("user_id", "item_id", "rating", "rated_at", "reason")
 
 
@@ -173,6 +170,22 @@ def movie_als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(recs, "movie_recommendations")
 
 
+def movie_recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommended films for a few chosen users, next to the ten they rated highest.
+
+    Only the chosen users' factors meet the film factors.
+    """
+    model, titles = factorisation(spark, data_dir), catalogue(spark, data_dir).select("item_id", "title")
+    chosen = F.col("user_id").isin(*CHOSEN_USERS)
+    order = [F.col("predicted_rating").desc(), F.col("item_id")]
+    scored = recommend.score_users(model, CHOSEN_USERS)
+    advised = top_k_per_group(scored, ["user_id"], order, TOP_K).join(titles, "item_id", "left").select(
+        "user_id", "rank", F.col("item_id").alias("recommended_item_id"), F.col("title").alias("recommended_title"), "predicted_rating")
+    seen = user_top_rated(spark, data_dir).where(chosen).select(
+        "user_id", "rank", F.col("item_id").alias("seen_item_id"), F.col("title").alias("seen_title"), F.col("rating").alias("seen_rating"))
+    return advised.join(seen, ["user_id", "rank"], "full")
+
+
 def movie_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten films closest to film 50 by cosine of factor vectors, with titles."""
     items = factorisation(spark, data_dir).itemFactors

@@ -28,7 +28,7 @@ from cairn.operators import descent
 from cairn.operators.features import (
     Layout, Number, OneHot, collect_dictionaries, encode, slot_moments, standardize, width,
 )
-from cairn.operators.metrics import nulls_last, rank_rows, roc_auc
+from cairn.operators.metrics import nulls_last, rank_rows, pr_auc, roc_auc
 from cairn.operators.profiling import category_dictionary, category_text, slot_summary, value_counts
 from cairn.session import publish
 from cairn.sources.tables import PASSENGERS, read_table
@@ -207,10 +207,19 @@ def passenger_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_svm_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of the 10-step SVM's margins w.x on the labelled passengers."""
+    return roc_auc(svm_margins(spark, data_dir), "score", "label")
+
+
+def passenger_svm_pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the precision-recall curve of the same margins."""
+    return pr_auc(svm_margins(spark, data_dir), "score", "label")
+
+
+def svm_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(score, label) of the 10-step SVM on the labelled passengers."""
     scaled, n_slots = scaled_labelled(manifest(spark, data_dir))
     snap = _svm_fit(scaled, n_slots)
-    scored = scaled.select(dot("features", vector_literal(snap.weights)).alias("score"), "label")
-    return roc_auc(scored, "score", "label")
+    return scaled.select(dot("features", vector_literal(snap.weights)).alias("score"), "label")
 
 
 def passenger_logistic_converged(spark: SparkSession, data_dir: str) -> DataFrame:
