@@ -118,11 +118,10 @@ class LabelModel:
 
 
 def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.03, turns: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on probabilities, by accelerated gradient steps."""
-    rows, width = x.shape
+    """Logistic regression on probabilities, by accelerated gradient steps; the last column of ``x`` is 1."""
+    width = x.shape[1] - 1
     weights, offset = np.zeros(width + 1), np.log((target.mean() + 1e-6) / (1 - target.mean() + 1e-6))
     weights[-1] = offset
-    x = np.column_stack((x, np.ones(rows, np.float32)))
     guess = np.random.Generator(np.random.PCG64(1)).random(width + 1).astype(np.float32)
     for _ in range(20):
         guess = x.T @ (x @ guess)
@@ -144,11 +143,15 @@ class ToxicityModel:
     offset: float
 
 
-def choose_voters(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lexicon of each bucket (0: none), and the buckets that tell most about the label."""
+def choose_voters(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lexicon of each bucket (0: none), and the buckets that tell most about the label.
+
+    ``features`` lists text numbers and buckets, part by part."""
     toxic = labels.sum()
-    ones = np.bincount(buckets, labels[rows], BUCKETS)
-    total = np.bincount(buckets, minlength=BUCKETS)
+    ones, total = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for rows, buckets in features:
+        ones += np.bincount(buckets, labels[rows], BUCKETS)
+        total += np.bincount(buckets, minlength=BUCKETS)
     expected = total * toxic / len(labels)
     score = np.where(total >= LEAST_DOCUMENTS, (ones - expected) / np.sqrt(expected + 1), 0)
     precise = np.where(ones >= PRECISE * total, score, 0)
@@ -201,24 +204,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     if not len(truth) or truth.min() == truth.max():
         share = (truth.sum() + 0.5) / (len(truth) + 1) if len(truth) else 0.0
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))) if 0 < share < 1 else -30.0)
-    found = [word_features(part.column("text")) for part in slices(iter(sample.select(["text"]).to_batches()), "text")]
-    sizes = [len(part) for part in slices(iter(sample.select(["text"]).to_batches()), "text")]
-    rows = np.concatenate([r + at for (r, _), at in zip(found, np.cumsum([0, *sizes[:-1]]))])
-    buckets = np.concatenate([b for _, b in found])
-    lexicon, telling = choose_voters(rows, buckets, truth)
+    # small parts and short numbers, since all this happens on the driver
+    parts = [part.column("text") for part in slices(iter(sample.select(["text"]).to_batches()), "text", 1 << 20)]
+    firsts = np.cumsum([0, *map(len, parts)])
+    features = []
+    for part, first in zip(parts, firsts):
+        rows, buckets = word_features(part)
+        features.append(((rows + first).astype(np.int32), buckets.astype(np.int32)))
+    lexicon, telling = choose_voters(features, truth)
 
     cast = vote_counts(docs, text, lexicon)
     unpack = lambda bits: (np.asarray(bits)[:, None] >> np.arange(LEXICONS + PATTERNS)) & 1
-    sample_votes = np.concatenate([votes_of(part.column("text"), lexicon) for part in slices(iter(sample.select(["text"]).to_batches()), "text")])
+    sample_votes = np.concatenate([votes_of(part, lexicon) for part in parts])
     supervised = LabelModel.fit(sample_votes, np.ones(len(truth)), truth, turns=1)
     combinations = unpack(cast["votes"])
     model = LabelModel.fit(combinations, cast["count"].to_numpy().astype(float), supervised.probability(combinations))
 
     place = np.full(BUCKETS, -1)
     place[telling] = np.arange(len(telling))
-    used = place[buckets] >= 0
-    x = np.zeros((len(truth), len(telling)), np.float32)
-    x[rows[used], place[buckets[used]]] = 1
+    x = np.zeros((len(truth), len(telling) + 1), np.float32)
+    x[:, -1] = 1
+    for rows, buckets in features:
+        used = place[buckets] >= 0
+        x[rows[used], place[buckets[used]]] = 1
     learned, offset = fit_linear(x, model.probability(sample_votes, truth))
     weights = np.zeros(BUCKETS, np.float32)
     weights[telling] = learned
