@@ -117,34 +117,18 @@ def _arrays(batch: pa.RecordBatch, n_slots: int, with_bias: bool) -> tuple[np.nd
     return y, x
 
 
-# Partial results up to this many numbers are summed on the driver, as a depth-one
-# tree aggregate would; larger ones are summed by a grouped aggregation on the executors.
-DRIVER_REDUCE_LIMIT = 4_000_000
-
-
-def _row_sums(parts: DataFrame, n_rows: int, width: int, n_parts: int) -> np.ndarray:
-    """Sum partial rows (k, v array<double>) by k; an (n_rows x width) result."""
+def _row_sums(parts: DataFrame, n_rows: int, width: int) -> np.ndarray:
+    """Sum partial rows (k, v array<double>) by k on the executors; an (n_rows x width) result."""
     out = np.zeros((n_rows, width))
-    if n_parts * n_rows * width <= DRIVER_REDUCE_LIMIT:
-        for r in parts.collect():
-            out[r["k"]] += np.asarray(r["v"], dtype=np.float64)
-        return out
     sums = parts.groupBy("k").agg(*[F.sum(F.col("v")[j]).alias(f"v{j}") for j in range(width)])
     for r in sums.collect():
         out[r["k"]] = [r[f"v{j}"] or 0.0 for j in range(width)]
     return out
 
 
-def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width: int, block_fn,
-              n_parts: int | None = None) -> np.ndarray:
-    """Run ``block_fn(y, x) -> (n_rows x width)`` on every Arrow batch and sum the results.
-
-    ``n_parts`` (the partition count of ``data``) may be passed by loops that
-    call this repeatedly on the same input, to skip re-planning it.
-    """
+def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width: int, block_fn) -> np.ndarray:
+    """Run ``block_fn(y, x) -> (n_rows x width)`` on every Arrow batch and sum the results."""
     ship_package(data.sparkSession)
-    if n_parts is None:
-        n_parts = data.rdd.getNumPartitions()
 
     def kernel(batches):
         acc = np.zeros((n_rows, width))
@@ -157,7 +141,7 @@ def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width
             [pa.array(np.arange(n_rows, dtype=np.int32)), pa.array(list(acc), pa.list_(pa.float64()))],
             names=["k", "v"])
 
-    return _row_sums(data.mapInArrow(kernel, "k int, v array<double>"), n_rows, width, n_parts)
+    return _row_sums(data.mapInArrow(kernel, "k int, v array<double>"), n_rows, width)
 
 
 def _rows(df: DataFrame, label: str, features: str) -> DataFrame:
@@ -247,14 +231,8 @@ def descend(fit: DataFrame, loss: str, settings: Sequence[Setting], iterations:
             if t in stops:
                 tracks.snapshot(t)
         return tracks.result(stops)
-    rows = _rows(fit, label, features)
-    # Every iteration runs one task per partition; more partitions than about two
-    # per core only add scheduling, so merge them (narrowly, without a shuffle).
-    cap = 2 * max(1, fit.sparkSession.sparkContext.defaultParallelism)
-    if rows.rdd.getNumPartitions() > cap:
-        rows = rows.coalesce(cap)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    n_parts = rows.rdd.getNumPartitions()
+    # Adaptive execution sizes the partitions of the persisted rows by their bytes.
+    rows = _rows(fit, label, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = None
         for t in range(1, stops[-1] + 1):
@@ -268,7 +246,7 @@ def descend(fit: DataFrame, loss: str, settings: Sequence[Setting], iterations:
                     out[-1, 0] = len(y)
                     return out
 
-                sums = _partials(rows, n_slots, with_bias, len(live) + 1, d, block, n_parts)
+                sums = _partials(rows, n_slots, with_bias, len(live) + 1, d, block)
                 n = int(round(sums[-1, 0]))
                 tracks.advance(live, sums[:-1] / max(n, 1), t)
             if t in stops:

@@ -1,14 +1,16 @@
 """Feature layouts: one-hot, index and number blocks assembled into array<double>.
 
 A layout is a plain specification keyed by column name.  Category dictionaries
-are fitted once (see :func:`cairn.operators.profiling.category_dictionary`),
-brought to the driver as a model-sized mapping, and turned into constant map
-expressions, so encoding is a narrow projection inside whole-stage codegen with
-no join and no Python per row.
+are fitted once (see :func:`cairn.operators.profiling.category_dictionary`) and
+brought to the driver; a dictionary has as many entries as its block has slots in
+every encoded row.  Each becomes one constant array, in which a value is looked up
+once per row, so encoding is a narrow projection inside whole-stage codegen with no
+join and no Python per row, and its time grows linearly with the width of the vector.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,9 +21,6 @@ from pyspark.sql import functions as F
 from cairn.functions.columns import fill_numeric
 from cairn.functions.vectors import vector_literal
 
-# Dictionaries are model state; refuse to inline one that is not model-sized.
-MAX_DICTIONARY_VALUES = 200_000
-
 
 @dataclass(frozen=True)
 class OneHot:
@@ -57,26 +56,23 @@ class Layout:
 
 def collect_dictionaries(dictionary: DataFrame) -> dict[str, list[str]]:
     """Bring a (column_name, value, idx) dictionary to the driver as {column: values by idx}."""
-    rows = dictionary.select("column_name", "value", "idx").limit(MAX_DICTIONARY_VALUES + 1).collect()
-    if len(rows) > MAX_DICTIONARY_VALUES:
-        raise ValueError("category dictionary is too large to inline; encode with a join instead")
+    rows = dictionary.select("column_name", "value", "idx").collect()
     out: dict[str, list[tuple[int, str]]] = {}
     for r in rows:
         out.setdefault(r["column_name"], []).append((r["idx"], r["value"]))
     return {c: [v for _, v in sorted(pairs)] for c, pairs in out.items()}
 
 
-def _index_of(text: Column, values: Sequence[str]) -> Column:
-    if not values:
-        return F.lit(None).cast("int")
-    pairs = []
-    for i, v in enumerate(values):
-        pairs += [F.lit(v), F.lit(i)]
-    return F.try_element_at(F.create_map(*pairs), text)
+def _position(text: Column, values: Sequence[str]) -> Column:
+    """The value's place in its dictionary, counted from 1; NULL for unknown values."""
+    known = F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    return F.nullif(F.array_position(known, text), F.lit(0)).cast("int")
 
 
-def _indicator(idx: Column) -> Callable[[Column], Column]:
-    return lambda i: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0))
+def _one_hot(position: Column, k: int) -> Column:
+    """``k`` slots, cut from a constant row of zeros around a single 1.0 so that it falls on ``position``."""
+    zeros = F.array_repeat(F.lit(0.0), k)
+    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), F.lit(k + 2) - F.coalesce(position, F.lit(k + 1)), F.lit(k))
 
 
 def encode(layout: Layout, dictionaries: dict[str, list[str]],
@@ -92,14 +88,11 @@ def encode(layout: Layout, dictionaries: dict[str, list[str]],
             parts.append(F.array(fill_numeric(b.column, b.fill)))
             continue
         values = dictionaries.get(b.column, [])
-        idx = _index_of(text(b.column), values)
+        position = _position(text(b.column), values)
         if isinstance(b, Index):
-            parts.append(F.array(idx.cast("double")))
-        else:
-            k = len(values)
-            if k == 0:
-                continue
-            parts.append(F.transform(F.sequence(F.lit(0), F.lit(k - 1)), _indicator(idx)))
+            parts.append(F.array((position - 1).cast("double")))
+        elif values:
+            parts.append(_one_hot(position, len(values)))
     return F.concat(*parts).cast("array<double>")
 
 

@@ -1,75 +1,55 @@
 """Global order without a single-partition window: row indexes and running sums.
 
-Rows are range-partitioned on the sort key into ordered buckets and sorted
-inside each bucket.  One small aggregation gives each bucket's totals; their
-running offsets (one number per bucket) go to the tasks, and each task numbers
-or sums its own bucket in order.  No task ever holds more than one bucket, and
-a hot key is split across buckets by a per-row tie-breaker.
+Rows are range-partitioned on the sort key into ordered buckets, sorted inside
+each bucket and written with their bucket and their place in it.  One small
+aggregation gives each bucket's totals; a row's index or running sum is the
+running total of the buckets before it plus its own share within the bucket.
+No task ever holds more than one bucket, and a hot key is split across buckets
+by a per-row tie-breaker.  The written table fixes the buckets, so a lost
+executor cannot change the order, and nothing stays cached.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cairn.session import ship_package
+from cairn.functions.vectors import vector_literal
+from cairn.session import publish
 
 _TIE = "_tie"
 _BUCKET = "_bucket"
+_PLACE = "_place"
+# The low bits of a monotonically increasing id count the rows of a partition.
+_PLACE_BITS = (1 << 33) - 1
 
 
 def _buckets(df: DataFrame, order: Sequence[Column], num_buckets: int | None) -> DataFrame:
-    ship_package(df.sparkSession)
     n = num_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The scan-position id breaks ties between identical rows, so even a key that
-    # holds a third of the rows spreads over several buckets.  It is the same on
-    # every recomputation of a deterministic input.
+    # holds a third of the rows spreads over several buckets.
     staged = (df.withColumn(_TIE, F.monotonically_increasing_id())
               .repartitionByRange(n, *order, F.col(_TIE))
-              .sortWithinPartitions(*order, F.col(_TIE))
-              .withColumn(_BUCKET, F.spark_partition_id()))
-    return staged.persist(StorageLevel.MEMORY_AND_DISK)
+              .sortWithinPartitions(*order, F.col(_TIE)))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(_PLACE_BITS))
+    return publish(staged.select(*df.columns, F.spark_partition_id().alias(_BUCKET), place.alias(_PLACE)), "ordered_buckets")
 
 
-def _offsets(staged: DataFrame, value_cols: Sequence[str]) -> dict[int, list[float]]:
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(c).alias(f"_s{i}") for i, c in enumerate(value_cols)]
-    totals = sorted(staged.groupBy(_BUCKET).agg(*aggs).collect(), key=lambda r: r[_BUCKET])
-    offsets, running = {}, [0] * (1 + len(value_cols))
-    for r in totals:
-        offsets[r[_BUCKET]] = list(running)
-        vals = [r["_n"]] + [r[f"_s{i}"] or 0 for i in range(len(value_cols))]
-        running = [a + b for a, b in zip(running, vals)]
-    return offsets
+def _before(staged: DataFrame, total: Column) -> list:
+    """For each bucket, the sum of ``total`` over the buckets before it."""
+    totals = {r[_BUCKET]: r["n"] or 0 for r in staged.groupBy(_BUCKET).agg(total.alias("n")).collect()}
+    return list(accumulate((totals.get(b, 0) for b in range(max(totals, default=-1))), initial=0))
 
 
 def row_index(df: DataFrame, order: Sequence[Column], index_col: str = "row_index",
               num_buckets: int | None = None) -> DataFrame:
     """Number rows 0..n-1 without gaps in the given order (ties: scan position)."""
     staged = _buckets(df, order, num_buckets)
-    offsets = {k: int(v[0]) for k, v in _offsets(staged, []).items()}
-    keep = [c for c in staged.columns if c not in (_TIE, _BUCKET)]
-    out_schema = T.StructType([staged.schema[c] for c in keep] +
-                              [T.StructField(index_col, T.LongType(), False)])
-
-    def number(batches):
-        running = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if running is None:
-                running = offsets[batch.column(_BUCKET)[0].as_py()]
-            idx = pa.array(np.arange(running, running + batch.num_rows, dtype=np.int64))
-            running += batch.num_rows
-            cols = [batch.column(c) for c in keep] + [idx]
-            yield pa.RecordBatch.from_arrays(cols, names=keep + [index_col])
-
-    return staged.mapInArrow(number, out_schema)
+    before = F.array(*[F.lit(n) for n in _before(staged, F.count(F.lit(1)))]).cast("array<bigint>")
+    return staged.select(*df.columns, (before[F.col(_BUCKET)] + F.col(_PLACE)).alias(index_col))
 
 
 def running_sums_before(df: DataFrame, order: Sequence[Column], value_cols: Sequence[str],
@@ -80,25 +60,7 @@ def running_sums_before(df: DataFrame, order: Sequence[Column], value_cols: Sequ
     score), so "before" means "with a smaller key".
     """
     staged = _buckets(df, order, num_buckets)
-    offsets = _offsets(staged, value_cols)
-    keep = [c for c in staged.columns if c not in (_TIE, _BUCKET)]
-    out_schema = T.StructType([staged.schema[c] for c in keep] +
-                              [T.StructField(f"{c}{suffix}", T.DoubleType(), True) for c in value_cols])
-
-    def accumulate(batches):
-        running = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if running is None:
-                running = np.array(offsets[batch.column(_BUCKET)[0].as_py()][1:], dtype=np.float64)
-            extra = []
-            for i, c in enumerate(value_cols):
-                v = np.nan_to_num(batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64))
-                before = running[i] + np.concatenate(([0.0], np.cumsum(v)[:-1]))
-                running[i] += v.sum()
-                extra.append(pa.array(before))
-            cols = [batch.column(c) for c in keep] + extra
-            yield pa.RecordBatch.from_arrays(cols, names=keep + [f"{c}{suffix}" for c in value_cols])
-
-    return staged.mapInArrow(accumulate, out_schema)
+    earlier = Window.partitionBy(_BUCKET).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    sums = [(vector_literal(_before(staged, F.sum(c)))[F.col(_BUCKET)] + F.coalesce(F.sum(c).over(earlier), F.lit(0))).alias(f"{c}{suffix}")
+            for c in value_cols]
+    return staged.select(*df.columns, *sums)

@@ -85,18 +85,20 @@ def density_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
         F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
         "n_all")
     stats = stats.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    lo, w, n_all = (stats.select(c).scalar() for c in ("lo", "w", "n_all"))
+    # One row, read once for both the bins and the counts.
+    whole = stats.select(F.struct("lo", "w", "n_all")).scalar()
+    lo, w, n_all = whole["lo"], whole["w"], whole["n_all"]
     bin_of = F.least(F.greatest(F.floor((F.col("x") - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
     counts = values.select(bin_of.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    frame = stats.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "w", "n_all")
+    frame = df.sparkSession.range(1, bins + 1, numPartitions=1).select(F.col("id").cast("int").alias("bin"))
     out = frame.join(counts, "bin", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return out.select(
-        F.col("bin").cast("int").alias("bin"),
-        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
+        "bin",
+        (lo + (F.col("bin") - 1) * w).alias("lower"),
+        (lo + F.col("bin") * w).alias("upper"),
         n.alias("n"),
-        (n / (F.col("n_all") * F.col("w"))).alias("density"))
+        (n / (n_all * w)).alias("density"))
 
 
 def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],

@@ -204,8 +204,9 @@ def house_order(df: DataFrame) -> list:
 
 def house_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free 0-based row numbers in the fixed house order, from ordered range buckets."""
-    df = listings(spark, data_dir)
-    return row_index(df, house_order(df)).select("row_index", "house_id", "yr_sold", "mo_sold", "sale_price")
+    # Rows that differ only in other columns look alike here, so those need not be read.
+    df = listings(spark, data_dir).select("house_id", "yr_sold", "mo_sold", "sale_price")
+    return row_index(df, house_order(df)).select("row_index", *df.columns)
 
 
 def house_head_rows(spark: SparkSession, data_dir: str) -> DataFrame:

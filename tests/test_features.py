@@ -22,6 +22,21 @@ def test_dictionary_order_and_unseen(spark):
     assert block_widths(layout, dicts) == [("c", 2, 0), ("x", 1, 2), ("c", 1, 3)]
 
 
+def test_wide_dictionary(spark):
+    values = sorted(f"v{i}" for i in range(250_000))
+    layout = Layout("wide", (OneHot("c"), Index("c")))
+    df = spark.createDataFrame([(values[0],), (values[123_456],), (values[-1],), ("unseen",)], "c string")
+    feats = encode(layout, {"c": values}, F.col)
+    got = df.select("c", F.size(feats).alias("n"), F.array_position(feats, 1.0).alias("at"), feats[len(values)].alias("idx")).collect()
+    place = {v: i for i, v in enumerate(values)}
+    for r in got:
+        assert r["n"] == len(values) + 1
+        if r["c"] == "unseen":
+            assert r["at"] == 0 and r["idx"] is None
+        else:
+            assert r["at"] == place[r["c"]] + 1 and r["idx"] == place[r["c"]]
+
+
 def test_passenger_blocks_sum_to_one(spark, sf_dir):
     feats = passengers.passenger_features_interleaved(spark, sf_dir)
     dicts = {r["column_name"]: r["k"] for r in passengers.passenger_category_dictionary(spark, sf_dir)

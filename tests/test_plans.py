@@ -44,3 +44,17 @@ def test_columns_are_pruned(spark, sf_dir):
 
 def test_top_k_limits_before_the_shuffle(spark, sf_dir):
     assert "WindowGroupLimit" in formatted(movies.user_top_rated(spark, sf_dir))
+
+
+def test_row_index_stays_in_the_jvm_and_caches_nothing(spark, sf_dir):
+    out = houses.house_row_index(spark, sf_dir)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "InArrow" not in plan and "InMemoryTableScan" not in plan
+
+
+def test_histogram_reads_its_table_twice(spark, sf_dir):
+    out = houses.house_price_histogram(spark, sf_dir)
+    out.collect()
+    # The text after the subqueries' heading repeats plans that run once.
+    final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") <= 2
