@@ -190,16 +190,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                  fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Learn from ``labels`` (``key``, ``label`` 0 or 1) and the votes on all of ``docs``.
 
-    Of the labelled documents, the ``fit_rows`` with the smallest hash of their key are used.
-    NULL keys and labels are passed over; a key labelled twice counts as toxic if one label says
-    so.  With no labels of both kinds the model gives every text the share of toxic labels.
+    The ``fit_rows`` labelled keys with the smallest hash are used, with one text each: the last in
+    order where a key has several.  NULL keys and labels are passed over; a key labelled twice counts
+    as toxic if one label says so.  With no labels of both kinds the model gives every text the share of toxic labels.
     """
     need(docs, key, text)
     need(labels, key, label)
     python_ready(docs.sparkSession)
-    chosen = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("labelled")).agg(F.max(label).alias("toxic_label"))
-    sample = docs.join(chosen, F.col(key) == F.col("labelled")).orderBy(F.xxhash64(key), key).limit(fit_rows) \
-        .select("toxic_label", F.col(text).alias("text")).toArrow()
+    chosen = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("labelled")) \
+        .agg(F.max(label).alias("toxic_label")).orderBy(F.xxhash64("labelled"), "labelled").limit(fit_rows)
+    sample = docs.select(F.col(key).alias("document"), F.col(text).alias("text")) \
+        .join(F.broadcast(chosen), F.col("document") == F.col("labelled")) \
+        .groupBy("labelled", "toxic_label").agg(F.max("text").alias("text")).toArrow().sort_by("labelled")
     truth = sample.column("toxic_label").to_numpy().astype(float)
     if not len(truth) or truth.min() == truth.max():
         share = (truth.sum() + 0.5) / (len(truth) + 1) if len(truth) else 0.0
