@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes handled at a time, so that working memory does not follow the batch size.
-SEGMENT = 4 << 20
+SEGMENT = 1 << 20
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -147,7 +147,7 @@ class SpanMemory:
         return self.starts[slot], self.sizes[slot]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 * SEGMENT) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 * SEGMENT) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of a piece hold about ``size`` bytes, one text at least."""
     for batch in batches:
         if not batch.num_rows:
