@@ -130,8 +130,12 @@ def measure(docs: DataFrame, vocabulary: str | None = None, text: str = "text")
 
 
 def fit_bands(measured: DataFrame, group: str = "lang", reach: float = REACH) -> DataFrame:
-    """The band of every measure for each language, from all its documents that pass the base rules."""
-    quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES]
+    """The band of every measure for each language, from all its documents that pass the base rules.
+
+    Quartiles are exact over values rounded to three places, so they are the same in every run
+    and need one counter for each distinct rounded value, however many documents there are.
+    """
+    quartiles = [F.percentile(F.round(m, 3), [0.25, 0.75]).alias(m) for m in MEASURES]
     table = measured.where(~base_failed()).groupBy(group).agg(*quartiles)
     ends = []
     for m in MEASURES:
