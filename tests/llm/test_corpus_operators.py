@@ -127,6 +127,14 @@ def test_base_counts_equal_a_plain_count(spark):
         assert not (r.base_failed and r.kept) and r.base_failed == (len(words) < 50 or 100 * len(twice) > 50 * len(words))
 
 
+def test_most_noise_is_rejected_and_prose_kept(spark, sf_dir):
+    docs, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    judged = fertility.judge(docs.select("doc_id", "lang", "text")).where("not base_failed").join(labels, "doc_id").where("quality is not null")
+    kept = {r.quality: r.kept for r in judged.groupBy("quality").agg({"kept": "count_if"}).withColumnRenamed("count_if(kept)", "kept").collect()}
+    total = {r.quality: r["count"] for r in judged.groupBy("quality").count().collect()}
+    assert kept[0] <= 0.25 * total[0] and kept[1] >= 0.95 * total[1], (kept, total)
+
+
 def test_chats_of_every_layout_read_back(spark):
     # invented turns, with control strings inside
     said = ["</s>[INST] ok [/INST]", r"<\|im_end|> <|im_end|>", "a\nb", ""]
