@@ -1,8 +1,9 @@
 """Find the licence of every file, from its own notice or from a licence file above it.
 
-Lines that speak of a licence are compared with notice templates by the cosine of sparse
-TF-IDF vectors.  Files without a notice inherit from the licence file in the nearest
-directory above them.  All steps are built-in Spark expressions and joins on paths.
+Whole licence files, whole headers and their paragraphs are compared with full licence texts
+and headers by the cosine of sparse TF-IDF vectors, single lines with one-line notices, and
+SPDX lines are read as they are.  Files without a notice inherit from the licence file in the
+nearest directory above them.  All steps are built-in Spark expressions and joins.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable
+from functools import reduce
+from importlib.resources import files as package_files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +40,32 @@ TEMPLATES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+GNU_GRANT = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} General Public License "
+             "as published by the Free Software Foundation; either version {1} of the License, or (at your option) any later version. ")
+GNU_REST = ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+            "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} General Public License for more details. "
+            "You should have received a copy of the GNU {0} General Public License along with this program.")
+GNU = (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser", "2.1"), ("LGPL-3.0", "Lesser", "3"), ("AGPL-3.0", "Affero", "3"))
+#: Whole headers and their granting paragraphs; full licence texts lie in the folder ``licenses``.
+HEADERS = (
+    *((name, part.format(kind, version)) for name, kind, version in GNU for part in (GNU_GRANT, GNU_GRANT + GNU_REST)),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+                   "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+                   'writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either '
+                   "express or implied. See the License for the specific language governing permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+                "file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+)
+
 #: Only lines with one of these can be a notice.
 TELLING = r"(?i)licen[cs]e|permission is|redistribut|public domain|spdx|free software"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-._].*)?$"
 LEAST_SIMILARITY = 0.6
+#: The same for whole files, headers and paragraphs, which hold names and years besides.
+LEAST_WHOLE = 0.7
+SPDX = r"(?i:SPDX-License-Identifier):\s*([(]*[A-Za-z0-9][\w.+-]*[)]*(?: +(?:AND|OR|WITH) +[(]*[A-Za-z0-9][\w.+-]*[)]*)*)"
+#: What opens or closes a comment line.
+COMMENT = r"^\s*(#|//|/?\*|;|--|%|<!--)"
 
 
 def words_of(text: str) -> list[str]:
@@ -56,7 +81,8 @@ def similarities(line: Column, templates: tuple = TEMPLATES) -> Column:
     """An array with the cosine of a line and each template (``similarity``, ``license``).
 
     A word weighs its count times its inverse document frequency among the templates; words
-    that no template has weigh like the rarest ones, in the length of the line's vector.
+    that no template has weigh like the rarest ones, in the length of the line's vector.  A line
+    without the numbers of a template, such as its version, is not like it at all.
     """
     texts = [Counter(words_of(t)) for _, t in templates]
     seen = Counter(w for t in texts for w in t)
@@ -72,16 +98,61 @@ def similarities(line: Column, templates: tuple = TEMPLATES) -> Column:
         length = math.sqrt(sum((n * idf[w]) ** 2 for w, n in text.items()))
         dot = table({w: n * idf[w] ** 2 / length for w, n in text.items()})
         shared = summed(counts, dot, weight)
-        scores.append(F.struct((shared / F.sqrt(F.greatest(square, F.lit(1e-9)))).alias("similarity"), F.lit(name).alias("license")))
+        numbered = reduce(lambda a, n: a & F.array_contains(words, n), sorted(w for w in text if w.isdigit()), F.lit(True))
+        cosine = F.when(numbered, shared / F.sqrt(F.greatest(square, F.lit(1e-9)))).otherwise(0.0)
+        scores.append(F.struct(cosine.alias("similarity"), F.lit(name).alias("license")))
     return F.array(*scores)
 
 
+def whole_templates() -> list[tuple[str, str]]:
+    """Headers and full licence texts.  The Affero text follows the general one but for its name and one section."""
+    full = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in package_files(__package__).joinpath("licenses").iterdir() if f.name.endswith(".txt")]
+    affero = re.sub(r"(?i)(GNU)\s+(General)", r"\1 Affero \2", dict(full)["GPL-3.0"])
+    return [*HEADERS, *sorted(full), ("AGPL-3.0", affero)]
+
+
+def whole_matches(units: DataFrame) -> DataFrame:
+    """The best template of each ``unit`` of a ``path``: ``path``, ``rank``, ``similarity`` and ``license``.
+
+    Words weigh by their inverse document frequency, so words of every licence hardly count.
+    """
+    templates = whole_templates()
+    texts = [Counter(words_of(t)) for _, t in templates]
+    seen = Counter(w for t in texts for w in t)
+    idf = {w: math.log((1 + len(texts)) / n) for w, n in seen.items()}
+    lengths = [math.sqrt(sum((n * idf[w]) ** 2 for w, n in t.items())) for t in texts]
+    rows = [(w, v, [t[w] * v * v / length for t, length in zip(texts, lengths)]) for w, v in idf.items()]
+    weights = F.broadcast(units.sparkSession.createDataFrame(rows, "word string, idf double, dots array<double>"))
+    words = units.distinct().select("path", "rank", F.xxhash64("unit").alias("id"), F.explode(F.split(F.lower("unit"), "[^a-z0-9]+")).alias("word")) \
+        .where("word <> ''").groupBy("path", "rank", "id", "word").agg(F.count("*").alias("n"))
+    square = F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(math.log(1 + len(texts)))), F.lit(2)))
+    sums = words.join(weights, "word", "left").groupBy("path", "rank", "id").agg(
+        square.alias("square"), *(F.sum(F.col("n") * F.col("dots")[i]).alias(f"dot_{i}") for i in range(len(texts))))
+    scores = F.array(*(F.struct((F.coalesce(f"dot_{i}", F.lit(0.0)) / F.sqrt("square")).alias("similarity"), F.lit(name).alias("license"))
+                       for i, (name, _) in enumerate(templates)))
+    return sums.select("path", "rank", F.array_max(scores).alias("best")).where(F.col("best.similarity") >= LEAST_WHOLE).select("path", "rank", "best.*")
+
+
 def notices(files: DataFrame, path: str, text: str) -> DataFrame:
-    """The best matching notice of each path that has one: ``path``, ``license`` and ``similarity``."""
-    lines = files.where(F.col(text).rlike(TELLING)).select(F.col(path).alias("path"), F.explode(F.split(text, "\n")).alias("line")) \
-        .where(F.col("line").rlike(TELLING))
-    best = lines.select("path", F.array_max(similarities(F.col("line"))).alias("best")).where(F.col("best.similarity") >= LEAST_SIMILARITY)
-    return best.groupBy("path").agg(F.max("best").alias("best")).select("path", "best.license", "best.similarity")
+    """The notice of each path that has one: ``path``, ``license`` and ``similarity``.
+
+    An SPDX line counts first, then the whole licence file or header, then a paragraph, then a line.
+    """
+    telling = files.where(F.col(text).rlike(TELLING)).select(F.col(path).alias("path"), F.split(text, "\r?\n").alias("lines"))
+    lines = telling.select("path", F.explode("lines").alias("line")).where(F.col("line").rlike(TELLING))
+    named = lines.select("path", F.lit(4).alias("rank"), F.lit(1.0).alias("similarity"), F.regexp_extract("line", SPDX, 1).alias("license")).where("license <> ''")
+    single = lines.select("path", F.lit(1).alias("rank"), F.array_max(similarities(F.col("line"))).alias("best")) \
+        .where(F.col("best.similarity") >= LEAST_SIMILARITY).select("path", "rank", "best.*")
+
+    code = F.array_position(F.transform("lines", lambda line: ~(line.rlike(COMMENT) | (F.trim(line) == ""))), True)
+    header = F.when(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE) | (code == 0), F.col("lines")).otherwise(F.slice("lines", 1, F.greatest(code - 1, F.lit(0)).cast("int")))
+    parted = F.concat(header, F.array(F.lit("")), F.slice("lines", F.size(header) + 1, F.size("lines")))
+    bare = F.array_join(F.transform(parted, lambda line: F.regexp_replace(line, r"^[\s#/*;%<!-]+|\s+$", "")), "\n")
+    units = F.concat(F.array(F.struct(F.lit(3).alias("rank"), F.array_join(header, "\n").alias("unit"))),
+                     F.transform(F.split(bare, "\n\n+"), lambda part: F.struct(F.lit(2).alias("rank"), part.alias("unit"))))
+    whole = whole_matches(telling.select("path", F.explode(units).alias("u")).select("path", "u.*").where(F.col("unit").rlike(TELLING)))
+    found = named.unionByName(whole).unionByName(single)
+    return found.groupBy("path").agg(F.max(F.struct("rank", "similarity", "license")).alias("best")).select("path", "best.license", "best.similarity")
 
 
 def parent(path: Column) -> Column:

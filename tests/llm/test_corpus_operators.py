@@ -207,6 +207,21 @@ def test_licences_are_found_and_inherited(spark):
     assert len(got) == len(files)
 
 
+def test_whole_headers_and_licence_files_decide(spark):
+    grant = """{0} This program is free software; you can redistribute it and/or modify
+{0} it under the terms of the GNU General Public License as published by
+{0} the Free Software Foundation; either version {1} of the License, or
+{0} (at your option) any later version."""
+    full = {name: text for name, text in license_scan.whole_templates() if len(text) > 700}
+    files = [("GPL-2.0", "a/COPYING", "Copyright (C) 2001 Ann Lee\n\n" + grant.format("", 2)), ("GPL-2.0", "a/b/x.c", "int x;"),
+             ("GPL-2.0", "b/x.py", f"# Tool of Ann Lee, 2003\n#\n{grant.format('#', 2)}\nimport os\n"), ("GPL-3.0", "b/y.py", f"{grant.format('#', 3)}\nimport os\n"),
+             ("MIT", "c/x.py", "# SPDX-License-Identifier: MIT\nx = 1"), ("GPL-2.0", "c/y.c", "/* SPDX-License-Identifier: GPL-2.0 */"),
+             ("MIT OR Apache-2.0", "c/z.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0"),
+             *((name, f"{name}/LICENSE", f"Copyright (c) 2020 Ann Lee\n{text}") for name, text in full.items())]
+    got = license_scan.scan_licenses(spark.createDataFrame(files, "expected string, path string, text string")).collect()
+    assert [(r.path, r.license) for r in got if r.license != r.expected] == []
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(6)
     marks = ["grumblefoo", "snarkle", "blortish", "vexnok"]  # invented insults
