@@ -15,8 +15,6 @@ from cairn.llm.frames import need, stored
 
 #: Words in a window, and how many of them must be no placeholders.
 WINDOW, LEAST_PLAIN = 8, 5
-#: Documents are first searched with every fourth of their windows, which meets any four matching windows in a row.
-STRIDE = 4
 #: The share of an item's windows that a document must hold.
 COVERAGE = 0.5
 #: Benchmark windows are sent to every executor up to this number (24 bytes each), else joined by shuffle.
@@ -45,14 +43,14 @@ def template(words: Column) -> Column:
     return F.transform(words, lambda w: F.when(w < F.lit("\u0004"), F.substring(w, 1, 1)).otherwise(w))
 
 
-def window_hashes(words: Column, step: int = 1) -> Column:
-    """A hash of each run of template words, or of every ``step``-th; none if there are fewer than a window.
+def window_hashes(words: Column, width: Column) -> Column:
+    """The place and hash of each run of ``width`` template words; none if there are fewer.
 
     ``words`` must be a plain column: each window reads it anew.
     """
-    last = F.size(words) - WINDOW + 1
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(step)), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))) \
-        .otherwise(F.array().cast("array<bigint>"))
+    last = F.size(words) - width
+    return F.when((last >= 0) & (width > 0), F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.slice(words, i + 1, width)).alias("window")))).otherwise(F.array().cast("array<struct<at:int,window:bigint>>"))
 
 
 def first_places(windows: DataFrame, owner: str, at: str, *more: str) -> DataFrame:
@@ -62,11 +60,15 @@ def first_places(windows: DataFrame, owner: str, at: str, *more: str) -> DataFra
 
 
 def benchmark_windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
-    """The windows of all items: ``item``, ``item_at``, ``window``, ``item_windows`` and the item's ``item_words``."""
-    words = benchmark.select(F.col(item).alias("item"), marked_words(F.col(text)).alias("item_words")).withColumn("template", template(F.col("item_words")))
-    parts = words.select("item", "item_words", F.posexplode(window_hashes(F.col("template"))).alias("item_at", "window"))
-    plain = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW), lambda w: w >= F.lit("\u0004")))
-    telling = first_places(parts.where(plain >= LEAST_PLAIN), "item", "item_at", "item_words")
+    """The windows of all items: ``item``, ``item_at``, ``window``, ``width``, ``item_windows`` and the item's ``item_words``.
+
+    An item shorter than a window is one window of its own width.
+    """
+    words = benchmark.select(F.col(item).alias("item"), marked_words(F.col(text)).alias("item_words")) \
+        .withColumn("template", template(F.col("item_words"))).withColumn("width", F.least(F.size("item_words"), F.lit(WINDOW)))
+    parts = words.select("item", "item_words", "width", F.inline(window_hashes(F.col("template"), F.col("width"))).alias("item_at", "window"))
+    plain = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, F.col("width")), lambda w: w >= F.lit("\u0004")))
+    telling = first_places(parts.where(WINDOW * plain >= LEAST_PLAIN * F.col("width")), "item", "item_at", "item_words", "width")
     sizes = telling.groupBy("item").agg(F.count("*").alias("item_windows"))
     return telling.join(sizes, telling["item"].eqNullSafe(sizes["item"])).drop(sizes["item"])
 
@@ -84,8 +86,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
     Returns ``key``, ``item``, ``coverage`` (the share of the item's distinct windows found, with
     agreeing values) and ``same_values`` (false if numbers, names or units were changed).
-    A copy needs four matching windows in a row, so items of fewer than eleven words are too short
-    to tell and match nothing, as do NULL and empty texts.  Repeated rows count once.  A NULL key is a key like any other.
+    Every window of a document is searched.  Items shorter than a window match as a whole, however
+    short they are.  Items of little but numbers and names match nothing, as do NULL and empty
+    texts.  Repeated rows count once.  A NULL key is a key like any other.
     """
     need(docs, key, text)
     need(benchmark, item, item_text)
@@ -93,22 +96,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     places = known.select("item", "item_at", "window", "item_windows")
     if places.count() <= BROADCAST_WINDOWS:
         places = F.broadcast(places)
+    widths = [r.width for r in known.select("width").distinct().collect()]  # at most one for each word of a window
+    windows_of = lambda words: F.concat(*(window_hashes(words, F.lit(w)) for w in widths or [WINDOW]))
     templates = docs.select(F.col(key).alias("doc"), template(marked_words(F.col(text))).alias("template"))
-    touched = templates.select("doc", F.explode(window_hashes(F.col("template"), STRIDE)).alias("window")).join(places, "window", "left_semi")
+    touched = templates.select("doc", F.inline(windows_of(F.col("template"))).alias("at", "window")).join(places, "window", "left_semi")
     touched = stored(touched.select(F.col("doc").alias("d")).distinct(), "touched_documents")
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(touched, F.col("doc").eqNullSafe(F.col("d")), "left_semi")
     texts = stored(texts.select("doc", marked_words(F.col("text")).alias("doc_words")), "touched_words")
     templates = texts.select("doc", template(F.col("doc_words")).alias("template"))
-    windows = first_places(templates.select("doc", F.posexplode(window_hashes(F.col("template"))).alias("doc_at", "window")), "doc", "doc_at")
+    windows = first_places(templates.select("doc", F.inline(windows_of(F.col("template"))).alias("doc_at", "window")), "doc", "doc_at")
     hits = windows.join(places, "window").groupBy("doc", "item", "item_windows").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("places"))
     covered = F.size(F.array_distinct(F.transform("places", lambda p: p["item_at"])))
     likely = stored(hits.where(covered >= F.lit(coverage) * F.col("item_windows")), "likely_leaks")
 
-    items = known.select(F.col("item").alias("i"), "item_words").distinct()
+    items = known.select(F.col("item").alias("i"), "item_words", "width").distinct()
     met = likely.join(texts.withColumnRenamed("doc", "d"), F.col("doc").eqNullSafe(F.col("d"))).join(items, F.col("item").eqNullSafe(F.col("i")))
-    values = lambda p: F.filter(F.zip_with(F.slice("item_words", p["item_at"] + 1, WINDOW), F.slice("doc_words", p["doc_at"] + 1, WINDOW),
+    values = lambda p: F.filter(F.zip_with(F.slice("item_words", p["item_at"] + 1, F.col("width")), F.slice("doc_words", p["doc_at"] + 1, F.col("width")),
                                            lambda a, b: F.struct(a.alias("ours"), b.alias("theirs"))), lambda v: v["ours"] < F.lit("\u0004"))
-    shifted = met.select("doc", "item", "item_windows", F.explode("places").alias("p"), "item_words", "doc_words") \
+    shifted = met.select("doc", "item", "item_windows", F.explode("places").alias("p"), "item_words", "doc_words", "width") \
         .select("doc", "item", "item_windows", (F.col("p.doc_at") - F.col("p.item_at")).alias("shift"), F.col("p.item_at").alias("item_at"), values(F.col("p")).alias("values"))
     copies = shifted.groupBy("doc", "item", "item_windows", "shift").agg(F.collect_set("item_at").alias("at"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
     agreed = copies.where(agreeing(F.col("values"))).groupBy("doc", "item", "item_windows").agg(

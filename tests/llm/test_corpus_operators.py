@@ -176,6 +176,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert not {d for d, _ in got} & {3, 4, 5, 6, 8}
 
 
+def test_short_items_are_found_at_every_place(spark):
+    items = ["why do cats sleep all day long", "why do big cats sleep all day long", "who wrote the very first book about green tea",
+             "Of Ann 5 Bob 6 had 7 apples and pears but who then ate more of them"]
+    docs = [(100 * i + lead, " ".join(["word"] * lead + [item, "end"])) for i, item in enumerate(items) for lead in range(5)]
+    df = spark.createDataFrame([*docs, (999, "why do cats sleep all night long")], "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(df, bench).collect()}
+    assert got == {(doc, doc // 100) for doc, _ in docs}
+
+
 def test_pseudonyms_turn_back_and_keep_links(spark):
     # invented personal data
     text = ("Ann ann.lee7@example.com, +1 (826) 555-4081, born 1984-02-29 or 31/12/1999, 123-45-6789, DE89370400440532013000, 10.0.0.255, "
@@ -190,6 +200,19 @@ def test_pseudonyms_turn_back_and_keep_links(spark):
     assert back == {r.doc_id: r.text for r in df.collect()}
 
 
+def test_whole_secrets_and_other_spellings_are_replaced():
+    # invented personal data and credentials
+    long = "".join(random.Random(1).choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=6000))
+    values = [f"{long[:40]}.{long[40:300]}.{long[300:343]}", long, "2024-01-05", "20 7946 0958", "1 23 45 67 89", "(487) 555-7209", "4875557209",
+              "DE89 3704 0044 0532 0130 00", "ES91 2100 0418 4502 0005 1332"]
+    text = ("token={}. Then secret: '{}' at {}T12:00:00Z, +44 {}, +33 {}, {}, +1{}, {} BIC, {} BIC.").format(*values)
+    hidden, count = pseudonyms.pseudonymize_text(text, pseudonyms.Permuter("k"))
+    assert count == len(values) and len(hidden) == len(text) and not [v for v in values if v in hidden]
+    assert not [i for i in range(0, 5990, 10) if long[i:i + 10] in hidden]
+    assert hidden.endswith(" BIC.") and "T12:00:00Z, +44 " in hidden
+    assert pseudonyms.pseudonymize_text(hidden, pseudonyms.Permuter("k", backwards=True)) == (text, count)
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_feistel_is_a_permutation(size):
     there, back = pseudonyms.Permuter("k"), pseudonyms.Permuter("k", backwards=True)
