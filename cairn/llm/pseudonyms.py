@@ -21,6 +21,8 @@ from cairn.llm.frames import need, python_ready, with_fields
 from cairn.llm.spans import slices
 
 ROUNDS = 8
+#: Longer strings are permuted in blocks of so many characters, which the masks cover in full.
+BLOCK = 64
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 #: Characters that stand for each other in names and codes.
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþßÿ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
@@ -55,6 +57,8 @@ class Permuter:
 
     def string(self, text: str, kind: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
         """Permute among all strings with letters of the same classes at the same places."""
+        if len(text) > BLOCK:
+            return "".join(self.string(text[i:i + BLOCK], f"{kind}:{i}" if i else kind, alphabets) for i in range(0, len(text), BLOCK))
         classes = [next((a for a in alphabets if c in a), None) for c in text]
         value, size = 0, 1
         for c, a in zip(text, classes):
@@ -77,6 +81,15 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+#: Country codes of telephone numbers with one and with two digits; all others have three.
+SHORT_CODES = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+#: How many characters the IBANs of a country have.
+IBAN_LENGTHS = {country: int(size) for size, countries in (part.split(":") for part in (
+    "15:NO 16:BE 18:DK,FI,FO,GL,NL 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,TL "
+    "24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HU,LB,PL,SV 29:BR,EG,PS,QA,UA "
+    "30:JO,KW,MU 31:MT,SC 32:LC").split()) for country in countries.split(",")}
+
+
 def refill(shape: str, digits: str) -> str:
     """Put new digits in the places of the old ones."""
     rest = iter(digits)
@@ -91,8 +104,13 @@ def card(found: re.Match, permute: Permuter) -> str | None:
     return refill(found[0], body + luhn_digit(body))
 
 
-def phone(found: re.Match, permute: Permuter) -> str:
-    country = re.match(r"\+\d+", found[0])[0]
+def phone(found: re.Match, permute: Permuter) -> str | None:
+    if not 8 <= sum(c.isdigit() for c in found[0]) <= 15:
+        return None
+    country = re.match(r"(?:\+\d*)?", found[0])[0]
+    if len(country) > 4:  # no gap behind the country code
+        short = SHORT_CODES.match(country, 1)
+        country = country[:short.end() if short else 4]
     return country + permute.string(found[0][len(country):], "phone")
 
 
@@ -129,10 +147,19 @@ def iban_rest(text: str) -> int:
 
 
 def iban(found: re.Match, permute: Permuter) -> str | None:
-    if iban_rest(found[0]) != 1:
+    shape, rest = found[0], ""
+    if " " in shape:  # the next word may look like one more group
+        places = [i for i, c in enumerate(shape) if c != " "]
+        size = IBAN_LENGTHS.get(shape[:2], len(places))
+        if size > len(places):
+            return None
+        shape, rest = shape[:places[size - 1] + 1], shape[places[size - 1] + 1:]
+    code = shape.replace(" ", "")
+    if rest[:1].strip() or iban_rest(code) != 1:
         return None
-    body = permute.string(found[0][4:], "iban")
-    return f"{found[0][:2]}{98 - iban_rest(found[0][:2] + '00' + body):02d}{body}"
+    body = permute.string(code[4:], "iban")
+    new = iter(f"{code[:2]}{98 - iban_rest(code[:2] + '00' + body):02d}{body}")
+    return "".join(c if c == " " else next(new) for c in shape) + rest
 
 
 def date(found: re.Match, permute: Permuter) -> str | None:
@@ -153,10 +180,11 @@ def date(found: re.Match, permute: Permuter) -> str | None:
 #: What each kind looks like and how it is replaced; the first that fits at a place counts.
 KINDS: dict[str, tuple[str, Callable[[re.Match, Permuter], str | None]]] = {
     "email": (r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+", email),
-    "secret": (r"(?i:\b(?:token|secret|password|passwd|api[_-]?key))\s?[=:]\s?[\"']?(?P<value>[\w+/=-]{8,256})", secret),
-    "phone": (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{3,4}(?!\w)", phone),
-    "iban": (r"\b[A-Z]{2}\d{2}[A-Z0-9]{11,30}\b", iban),
-    "date": (r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w-])", date),
+    "secret": (r"(?i:\b(?:token|secret|password|passwd|api[_-]?key))\s?[=:]\s?[\"']?(?P<value>[^\s\"'`<>,;&]{7,}[^\s\"'`<>,;&.:!?)\]}])", secret),
+    "phone": (r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{1,4})){2,6}"
+              r"|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4})(?!\w)", phone),
+    "iban": (r"\b[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", iban),
+    "date": (r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?:(?=T\d{2}:?\d{2})|(?![\w-]))", date),
     "address": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", address),
     "social": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", social),
     "card": (r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])", card),
