@@ -51,7 +51,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
     docs = table(spark, data_dir, "documents")
     pieces = packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    packed = packing.pack_pieces(pieces, packing.packing_groups(docs))
+    packed = packing.pack_pieces(pieces)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

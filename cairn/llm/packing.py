@@ -2,7 +2,7 @@
 
 Documents are tokenized and cut into pieces of at most one sequence.  Pieces are
 dealt by a keyed hash of their document into random groups of bounded size, and
-each group is packed on its own by first-fit decreasing: the largest piece goes
+the lengths of each group are packed on their own by first-fit decreasing: the largest piece goes
 first, into the first sequence with room for it, which a tournament tree of free
 room finds in logarithmic time.
 """
@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.llm.frames import free_name, need, python_ready
+from cairn.llm.frames import free_name, need, python_ready, stored
 from cairn.llm.spans import SpanMemory, ranges, slices, utf8, word_spans
 from cairn.llm.token_counts import byte_letters
 
 SEQUENCE_TOKENS = 4096
-#: Documents in a packing group on average: enough pieces of every size to fill the gaps,
+#: Pieces in a packing group on average: enough of every size to fill the gaps,
 #: few enough for a group to fit in a task many times over.
-GROUP_DOCUMENTS = 2048
+GROUP_PIECES = 2048
 
 
 class RoomTree:
@@ -156,29 +156,27 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
     return docs.select(key, text).mapInArrow(cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS, key: str = "doc_id", seed: int = 11) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, key: str = "doc_id", seed: int = 11) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of 1 to ``capacity``.
 
-    Documents are dealt into ``groups`` groups by a hash of ``key`` and ``start``; a
+    Pieces are dealt into groups of about ``GROUP_PIECES`` by a hash of ``key`` and ``start``; a
     sequence holds pieces of one group and has no gaps.  Pieces that fill a sequence
-    are packed like all others.  Ties in length go by key and start.
+    are packed like all others.  Ties in length go by key and start.  Pieces are stored once with a
+    number each, so that only their lengths are packed and all else is joined back.
     """
     need(pieces, key, "start", "length")
-    group = free_name(pieces, "packing_group")
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    group, number = free_name(pieces, "packing_group"), free_name(pieces, "piece_number")
+    numbered = stored(pieces.withColumn(number, F.monotonically_increasing_id()), "token_pieces")
+    groups = max(1, -(-numbered.count() // GROUP_PIECES))
 
     def pack(keys: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values([key, "start"], kind="stable", ignore_index=True)
         bins, offsets = first_fit_decreasing(frame["length"].to_numpy(), capacity)
-        return frame.drop(columns=group).assign(sequence_id=(int(keys[0]) << 32) + bins, offset=offsets)
+        return pd.DataFrame({number: frame[number], "sequence_id": (int(keys[0]) << 32) + bins, "offset": offsets})
 
-    dealt = pieces.withColumn(group, F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col("start")), F.lit(groups)))
-    return dealt.groupBy(group).applyInPandas(pack, schema)
-
-
-def packing_groups(docs: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
-    """How many groups of about ``group_documents`` documents the table makes."""
-    return max(1, -(-docs.count() // group_documents))
+    dealt = numbered.select(key, "start", "length", number, F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col("start")), F.lit(groups)).alias(group))
+    places = dealt.groupBy(group).applyInPandas(pack, f"`{number}` long, sequence_id long, offset long")
+    return numbered.join(places, number).select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, capacity: int = SEQUENCE_TOKENS,
@@ -188,4 +186,4 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
     Returns one row per piece with its ids, sequence and offset; see :func:`token_pieces`
     and :func:`pack_pieces`.  An empty table gives an empty result.
     """
-    return pack_pieces(token_pieces(docs, tokenizer, end_id, capacity, key, text), packing_groups(docs), capacity, key)
+    return pack_pieces(token_pieces(docs, tokenizer, end_id, capacity, key, text), capacity, key)

@@ -66,6 +66,13 @@ def test_packed_pieces_restore_every_document(spark):
         assert sum(n for _, n in pieces) <= 256
 
 
+def test_long_documents_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    df = spark.createDataFrame([(1, "word " * 9000), (1, "word " * 9000)], "doc_id long, text string")
+    rows = packing.pack_documents(df, capacity=32).collect()
+    assert len(rows) == 2 * -(-9001 // 32) and len({r.sequence_id >> 32 for r in rows}) > 20
+
+
 def test_first_fit_decreasing_equals_a_plain_search():
     sizes = np.random.default_rng(5).integers(1, 101, 300)
     bins, room = np.zeros(300, int), []
@@ -186,6 +193,14 @@ def test_short_items_are_found_at_every_place(spark):
     assert got == {(doc, doc // 100) for doc, _ in docs}
 
 
+def test_exact_copy_behind_the_same_template_is_found(spark):
+    item = "A train leaves Paris at 9 and drives 120 km to Lyon; how long does it take if it rests 9 minutes on the way there?"
+    other = item.replace("at 9", "at 5")  # 9 stands for two values here, so this is no copy
+    df = spark.createDataFrame([(1, f"{other} {item}"), (2, f"{other} {other}"), (3, f"{other} {other} {item} {other}")], "doc_id long, text string")
+    got = decontamination.benchmark_leaks(df, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.coverage, r.same_values) for r in got} == {(1, 1.0, True), (3, 1.0, True)}
+
+
 def test_pseudonyms_turn_back_and_keep_links(spark):
     # invented personal data
     text = ("Ann ann.lee7@example.com, +1 (826) 555-4081, born 1984-02-29 or 31/12/1999, 123-45-6789, DE89370400440532013000, 10.0.0.255, "
