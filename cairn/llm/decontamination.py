@@ -85,7 +85,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     """The benchmark items that documents contain: one row per document and item.
 
     Returns ``key``, ``item``, ``coverage`` (the share of the item's distinct windows found, with
-    agreeing values) and ``same_values`` (false if numbers, names or units were changed).
+    agreeing values) and ``same_values`` (whether passages with unchanged numbers, names and units suffice).
     Every window of a document is searched.  Items shorter than a window match as a whole, however
     short they are.  Items of little but numbers and names match nothing, as do NULL and empty
     texts.  Repeated rows count once.  A NULL key is a key like any other.
@@ -104,20 +104,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(touched, F.col("doc").eqNullSafe(F.col("d")), "left_semi")
     texts = stored(texts.select("doc", marked_words(F.col("text")).alias("doc_words")), "touched_words")
     templates = texts.select("doc", template(F.col("doc_words")).alias("template"))
-    windows = first_places(templates.select("doc", F.inline(windows_of(F.col("template"))).alias("doc_at", "window")), "doc", "doc_at")
-    hits = windows.join(places, "window").groupBy("doc", "item", "item_windows").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("places"))
-    covered = F.size(F.array_distinct(F.transform("places", lambda p: p["item_at"])))
+    windows = templates.select("doc", F.inline(windows_of(F.col("template"))).alias("doc_at", "window"))
+    # a text may hold an item's template several times with other values, so each shift between the two is a copy of its own
+    copies = windows.join(places, "window").groupBy("doc", "item", "item_windows", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("at"))
+    hits = copies.groupBy("doc", "item", "item_windows").agg(F.collect_list(F.struct("shift", "at")).alias("copies"))
+    covered = F.size(F.array_distinct(F.flatten("copies.at")))
     likely = stored(hits.where(covered >= F.lit(coverage) * F.col("item_windows")), "likely_leaks")
 
     items = known.select(F.col("item").alias("i"), "item_words", "width").distinct()
     met = likely.join(texts.withColumnRenamed("doc", "d"), F.col("doc").eqNullSafe(F.col("d"))).join(items, F.col("item").eqNullSafe(F.col("i")))
-    values = lambda p: F.filter(F.zip_with(F.slice("item_words", p["item_at"] + 1, F.col("width")), F.slice("doc_words", p["doc_at"] + 1, F.col("width")),
-                                           lambda a, b: F.struct(a.alias("ours"), b.alias("theirs"))), lambda v: v["ours"] < F.lit("\u0004"))
-    shifted = met.select("doc", "item", "item_windows", F.explode("places").alias("p"), "item_words", "doc_words", "width") \
-        .select("doc", "item", "item_windows", (F.col("p.doc_at") - F.col("p.item_at")).alias("shift"), F.col("p.item_at").alias("item_at"), values(F.col("p")).alias("values"))
-    copies = shifted.groupBy("doc", "item", "item_windows", "shift").agg(F.collect_set("item_at").alias("at"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
-    agreed = copies.where(agreeing(F.col("values"))).groupBy("doc", "item", "item_windows").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("found"),
-        F.bool_and(F.forall("values", lambda v: v["ours"] == v["theirs"])).alias("same_values"))
+    values = lambda copy: F.array_distinct(F.flatten(F.transform(copy["at"], lambda at: F.filter(
+        F.zip_with(F.slice("item_words", at + 1, F.col("width")), F.slice("doc_words", at + copy["shift"] + 1, F.col("width")),
+                   lambda a, b: F.struct(a.alias("ours"), b.alias("theirs"))), lambda v: v["ours"] < F.lit("\u0004")))))
+    compared = met.select("doc", "item", "item_windows", F.transform("copies", lambda c: F.struct(c["at"].alias("at"), values(c).alias("values"))).alias("copies"))
+    agreed = compared.withColumn("copies", F.filter("copies", lambda c: agreeing(c["values"])))
+    same = F.filter("copies", lambda c: F.forall(c["values"], lambda v: v["ours"] == v["theirs"]))
+    places_in = lambda copies: F.size(F.array_distinct(F.flatten(F.transform(copies, lambda c: c["at"]))))
+    agreed = agreed.groupBy("doc", "item", "item_windows").agg(
+        F.max(places_in(F.col("copies"))).alias("found"), F.max(places_in(same) >= F.lit(coverage) * F.col("item_windows")).alias("same_values"))
     share = F.col("found") / F.col("item_windows")
     return agreed.where(share >= coverage).select(F.col("doc").alias(key), F.col("item").alias(item), share.alias("coverage"), "same_values")
