@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from cairn.llm.frames import need, python_ready, stored, with_fields
 from cairn.llm.packing import WordTokenizer
-from cairn.llm.spans import WHITE, SpanMemory, ranges, slices, utf8, window_hashes, word_spans, span_hashes
+from cairn.llm.spans import WHITE, SpanMemory, held, ranges, slices, utf8, window_hashes, word_spans, span_hashes
 from cairn.llm.token_counts import byte_letters
 
 SYMBOLS = np.zeros(256, dtype=bool)
@@ -108,16 +108,6 @@ class Vocabularies:
         return [[v * IDS + i for v, ids in enumerate(lists) for i in ids] for lists in zip(*every)]
 
 
-_vocabularies: dict[tuple[str, ...], Vocabularies] = {}
-
-
-def vocabularies_for(paths: tuple[str, ...]) -> Vocabularies:
-    """The vocabularies of this Python process, shared by its tasks."""
-    if paths not in _vocabularies:
-        _vocabularies[paths] = Vocabularies(paths)
-    return _vocabularies[paths]
-
-
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between each two neighbouring bounds."""
     return np.diff(np.concatenate(([0], np.cumsum(values)))[bounds])
@@ -168,7 +158,7 @@ def measure(docs: DataFrame, vocabularies: Sequence[str] | None = None, text: st
     kept = schema.names[:-len(COUNTS) - len(measures)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabularies_for(paths)
+        words = held(Vocabularies, paths)
         for batch in slices(batches, text):
             column = batch.column(text)
             data, offsets = utf8(column)

@@ -27,8 +27,8 @@ from cairn.llm.spans import LOWER, mix, slices, span_hashes, utf8, window_hashes
 
 BANDS = 40
 SKETCH_BITS = 1024
-#: Classes in a block; two blocks meet in one task.
-BLOCK = 1000
+#: The most classes and shingles in a block on average; two blocks meet in one task.
+BLOCK, BLOCK_SHINGLES = 1000, 500_000
 
 _rng = np.random.Generator(np.random.PCG64(97))
 _FACTORS = _rng.integers(0, 1 << 32, 1024, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -166,13 +166,13 @@ def block_links(left: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray,
 def confirmed_links(docs: DataFrame, groups: DataFrame, key: str, text: str, width: int, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that join all classes connected by pairs of at least ``similarity``.
 
-    ``groups`` has ``doc``, ``candidates`` and ``sketch``.  A group of n blocks makes n (n + 1) / 2
+    ``groups`` has ``doc``, ``candidates``, ``n_shingles`` and ``sketch``.  A group of n blocks makes n (n + 1) / 2
     block pairs, each a task's work of bounded size.
     """
     most = most_odd_bits(similarity, BANDS * band_rows(similarity))
-    sizes = groups.groupBy("candidates").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = groups.groupBy("candidates").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = groups.join(sizes, "candidates").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
-    texts = placed.join(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "doc")
+    texts = placed.drop("n_shingles").join(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "doc")
     schema = T.StructType([*(f for f in texts.schema.fields if f.name != "text"), T.StructField("shingles", T.BinaryType())])
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     classes = filled.groupBy("set_high", "set_low").agg(F.min("doc").alias("doc")).where("doc is not null")
     members = filled.join(classes, ["set_high", "set_low", "doc"], "left_semi").dropDuplicates(["doc"])
     groups = candidate_groups(members)
-    sketched = stored(groups.join(members.select("doc", "sketch"), "doc"), "candidates")
+    sketched = stored(groups.join(members.select("doc", "n_shingles", "sketch"), "doc"), "candidates")
     unique = docs.where(F.col(key).isNotNull()).select(key, text)
     links = confirmed_links(unique, sketched, key, text, width, similarity)
     found = components(links)

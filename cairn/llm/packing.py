@@ -1,7 +1,7 @@
 """Pack tokenized documents into training sequences of a fixed length.
 
 Documents are tokenized and cut into pieces of at most one sequence.  Pieces are
-dealt by a keyed hash of their document into random groups of bounded size, and
+dealt by a keyed hash of their number into random groups of bounded size, and
 the lengths of each group are packed on their own by first-fit decreasing: the largest piece goes
 first, into the first sequence with room for it, which a tournament tree of free
 room finds in logarithmic time.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.llm.frames import free_name, need, python_ready, stored
-from cairn.llm.spans import SpanMemory, ranges, slices, utf8, word_spans
+from cairn.llm.spans import SpanMemory, held, ranges, slices, utf8, word_spans
 from cairn.llm.token_counts import byte_letters
 
 SEQUENCE_TOKENS = 4096
@@ -114,16 +114,6 @@ class WordTokenizer:
         return np.insert(self.memory.values[ranges(begin, size)], before[1:], end_id), np.diff(before) + 1
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def tokenizer_for(path: str) -> WordTokenizer:
-    """The tokenizer of this Python process, shared by its tasks."""
-    if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
-
-
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, capacity: int = SEQUENCE_TOKENS,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize whole texts and cut them into pieces of at most ``capacity`` ids.
@@ -141,7 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
                            T.StructField("doc_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = tokenizer_for(path)
+        words = held(WordTokenizer, path)
         for batch in slices(batches, text):
             ids, totals = words.ids(batch.column(text), end_id)
             pieces = -(-totals // capacity)
@@ -159,7 +149,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, key: str = "doc_id", seed: int = 11) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of 1 to ``capacity``.
 
-    Pieces are dealt into groups of about ``GROUP_PIECES`` by a hash of ``key`` and ``start``; a
+    Pieces are dealt into groups of about ``GROUP_PIECES`` by a hash of their numbers; a
     sequence holds pieces of one group and has no gaps.  Pieces that fill a sequence
     are packed like all others.  Ties in length go by key and start.  Pieces are stored once with a
     number each, so that only their lengths are packed and all else is joined back.
@@ -174,7 +164,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, key: str = "
         bins, offsets = first_fit_decreasing(frame["length"].to_numpy(), capacity)
         return pd.DataFrame({number: frame[number], "sequence_id": (int(keys[0]) << 32) + bins, "offset": offsets})
 
-    dealt = numbered.select(key, "start", "length", number, F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col("start")), F.lit(groups)).alias(group))
+    dealt = numbered.select(key, "start", "length", number, F.pmod(F.xxhash64(F.lit(seed), F.col(number)), F.lit(groups)).alias(group))
     places = dealt.groupBy(group).applyInPandas(pack, f"`{number}` long, sequence_id long, offset long")
     return numbered.join(places, number).select(*pieces.columns, "sequence_id", "offset")
 

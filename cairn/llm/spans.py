@@ -106,14 +106,28 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - begin, sizes) + np.arange(int(sizes.sum()))
 
 
+_held: dict[tuple, object] = {}
+
+
+def held(make: Callable, *names):
+    """``make(*names)``, kept in this Python process for its later tasks until another one is asked for.
+
+    Workers outlive a stage, so tokenizers and word memories of earlier steps would add up.
+    """
+    if (make, names) not in _held:
+        _held.clear()
+        _held[make, names] = make(*names)
+    return _held[make, names]
+
+
 class SpanMemory:
     """Remembers a short list of numbers for every distinct span, such as a word's token ids.
 
     ``compute`` gets the bytes of the spans not met before and returns one list for each.
-    Beyond ``limit`` spans the memory starts afresh, which costs time but changes no result.
+    Once it holds ``limit`` bytes the memory starts afresh, which costs time but changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list], dtype, limit: int = 1_000_000) -> None:
+    def __init__(self, compute: Callable[[list[bytes]], list], dtype, limit: int = 24 << 20) -> None:
         self.compute, self.dtype, self.limit = compute, dtype, limit
         self.forget()
 
@@ -124,7 +138,7 @@ class SpanMemory:
     def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the numbers of each span begin in ``values``, and how many they are."""
         found, first, back = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) + len(found) > self.limit:
+        if 32 * len(self.keys) + self.values.nbytes > self.limit:
             self.forget()
         at = np.searchsorted(self.keys, found)
         known = np.zeros(len(found), dtype=bool)

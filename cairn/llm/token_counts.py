@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from cairn.llm.frames import free_name, need, python_ready
-from cairn.llm.spans import SpanMemory, slices, utf8
+from cairn.llm.spans import SpanMemory, held, slices, utf8
 
 NEVER = 1 << 30
 
@@ -234,16 +234,6 @@ class TokenCounter:
         return np.diff(offsets), np.diff(upto)
 
 
-_counters: dict[str, TokenCounter] = {}
-
-
-def counter_for(path: str) -> TokenCounter:
-    """The compiled tokenizer of this Python process, shared by its tasks."""
-    if path not in _counters:
-        _counters[path] = TokenCounter(path)
-    return _counters[path]
-
-
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, text: str = "text",
                  n_bytes: str = "n_bytes", n_tokens: str = "n_tokens") -> DataFrame:
     """``docs`` without its text, with the UTF-8 bytes and tokens of every whole text.
@@ -263,7 +253,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
     schema = T.StructType([*source.schema.fields[:-1], T.StructField(n_bytes, T.LongType()), T.StructField(n_tokens, T.LongType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = counter_for(path)
+        counter = held(TokenCounter, path)
         for batch in slices(batches, body):
             size, tokens = counter.counts(batch.column(body))
             columns = [batch.column(i) for i in range(len(kept))]
