@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, fertility, near_duplicates, packing, pseudonyms, toxicity, token_counts, url_filter
+from cairn.llm import (
+    alignment, decontamination, fertility, merge_encoding, near_duplicates, packing, pseudonyms, source_divergence, token_counts, toxicity, url_filter)
 
 #: Links pseudonyms within and across runs; a deployment passes its own key to the operator.
 SAMPLE_KEY = "cairn sample key"
@@ -64,3 +65,23 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
     counted = token_counts.count_tokens(table(spark, data_dir, "documents").select("doc_id", "text"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of all sources of a language are apart, and the terms that stand out in each."""
+    return source_divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under a merge-type piece model, with digests of the ids and of the text decoded from them."""
+    encoded = merge_encoding.encode_pieces(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "library_agrees")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common these links are in all documents."""
+    aligned = alignment.align_tokens(table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    weighed = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
