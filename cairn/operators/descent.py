@@ -15,8 +15,8 @@ full-batch descent.  With weights ``w`` (starting at 0), margin ``m = w.x``,
 
 Execution.  Hinge and logistic losses: each iteration is one Spark job over
 the persisted rows; every task multiplies its Arrow batches by the weight
-matrix of all still-running settings and emits one partial gradient per
-setting, which a grouped sum reduces on the executors, so only the
+matrix of all still-running settings and emits its partial gradients as one
+matrix; further tasks add these matrices, so only the
 (settings x slots) gradient reaches the driver.  Squared loss: the gradient
 (X'X w - X'y) / n is linear in w, so one pass computes the slot-by-slot Gram
 matrix and X'y and every trajectory then iterates exactly on these
@@ -41,6 +41,8 @@ from cairn.session import ship_package
 
 HINGE, LOGISTIC, SQUARED = "hinge", "logistic", "squared"
 CLASSIFY, REGRESS = "classify", "regress"
+#: Bytes of a matrix that one task adds up over all others.
+BLOCK_BYTES = 1 << 16
 
 @dataclass(frozen=True)
 class Setting:
@@ -117,18 +119,16 @@ def _arrays(batch: pa.RecordBatch, n_slots: int, with_bias: bool) -> tuple[np.nd
     return y, x
 
 
-def _row_sums(parts: DataFrame, n_rows: int, width: int) -> np.ndarray:
-    """Sum partial rows (k, v array<double>) by k on the executors; an (n_rows x width) result."""
-    out = np.zeros((n_rows, width))
-    sums = parts.groupBy("k").agg(*[F.sum(F.col("v")[j]).alias(f"v{j}") for j in range(width)])
-    for r in sums.collect():
-        out[r["k"]] = [r[f"v{j}"] or 0.0 for j in range(width)]
-    return out
-
-
 def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width: int, block_fn) -> np.ndarray:
-    """Run ``block_fn(y, x) -> (n_rows x width)`` on every Arrow batch and sum the results."""
+    """Run ``block_fn(y, x) -> (n_rows x width)`` on every Arrow batch and sum the results.
+
+    Each task adds up its batches and passes its matrix on as blocks of rows; a second step adds
+    the matrices of all tasks block by block, so the driver gets one matrix however many tasks ran.
+    """
     ship_package(data.sparkSession)
+    rows = max(1, BLOCK_BYTES // (8 * width))
+    starts = range(0, n_rows, rows)
+    names = ["block", "total"]
 
     def kernel(batches):
         acc = np.zeros((n_rows, width))
@@ -137,11 +137,21 @@ def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width
                 y, x = _arrays(batch, n_slots, with_bias)
                 with np.errstate(all="ignore"):
                     acc += block_fn(y, x)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(n_rows, dtype=np.int32)), pa.array(list(acc), pa.list_(pa.float64()))],
-            names=["k", "v"])
+        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int64()), pa.array([acc[i:i + rows].tobytes() for i in starts])], names=names)
+
+    def add(batches):
+        totals = {}
+        for batch in batches:
+            for start, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                part = np.frombuffer(part.as_buffer())
+                totals[start] = totals[start] + part if start in totals else part.copy()
+        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], names=names)
 
-    return _row_sums(data.mapInArrow(kernel, "k int, v array<double>"), n_rows, width)
+    parts = data.mapInArrow(kernel, "block long, total binary").repartition(len(starts), "block")
+    out = np.zeros((n_rows, width))
+    for r in parts.mapInArrow(add, "block long, total binary").collect():
+        out[r["block"]:r["block"] + rows] += np.frombuffer(r["total"]).reshape(-1, width)
+    return out
 
 
 def _rows(df: DataFrame, label: str, features: str) -> DataFrame:
@@ -213,7 +223,7 @@ def descend(fit: DataFrame, loss: str, settings: Sequence[Setting], iterations:
     """Run every setting for up to max(iterations) steps, snapshotting at each count.
 
     ``fit`` holds a double label and an array<double> of ``n_slots`` features per
-    row.  Returns {(setting index, iteration count): Snapshot}.
+    row; it is persisted meanwhile unless it already is.  Returns {(setting index, iteration count): Snapshot}.
     """
     stops = sorted(set(int(i) for i in iterations))
     settings = list(settings)
@@ -232,7 +242,9 @@ def descend(fit: DataFrame, loss: str, settings: Sequence[Setting], iterations:
                 tracks.snapshot(t)
         return tracks.result(stops)
     # Adaptive execution sizes the partitions of the persisted rows by their bytes.
-    rows = _rows(fit, label, features).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, mine = _rows(fit, label, features), not (fit.storageLevel.useMemory or fit.storageLevel.useDisk)
+    if mine:
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = None
         for t in range(1, stops[-1] + 1):
@@ -252,7 +264,8 @@ def descend(fit: DataFrame, loss: str, settings: Sequence[Setting], iterations:
             if t in stops:
                 tracks.snapshot(t)
     finally:
-        rows.unpersist()
+        if mine:
+            rows.unpersist()
     return tracks.result(stops)
 
 
