@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import byte_length, char_length
+from cairn.functions.columns import byte_length, char_length, hash_sample_predicate
+from cairn.operators import text_pairs
+from cairn.operators.graph import linked_groups
 from cairn.operators.profiling import approx_quantiles
 from cairn.operators.relational import cogroup_values, left_join_chain
 from cairn.session import publish
@@ -98,6 +100,49 @@ def question_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(question_catalogue_of(pairs(spark, data_dir)), "question_catalogue")
 
 
+def duplicate_groups(df: DataFrame) -> DataFrame:
+    """Every question of a pairs table with the smallest question that duplicate labels lead to, and the size of its group."""
+    ids = df.select(F.explode(F.array("qid1", "qid2")).alias("qid")).distinct()
+    links = df.where(F.col("is_duplicate") == 1).select(F.col("qid1").alias("a"), F.col("qid2").alias("b"))
+    found = linked_groups(links)
+    sizes = found.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
+    linked = found.join(sizes, "group")
+    return ids.join(linked, ids["qid"] == linked["node"], "left").select(
+        "qid", F.coalesce("group", "qid").alias("group_id"), F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"))
+
+
+def question_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of questions marked as duplicates, directly or through others, written as a table."""
+    return publish(duplicate_groups(pairs(spark, data_dir)), "question_groups")
+
+
+def predict_duplicates(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scores of the held-out pairs of a pairs table, and the quality of these scores.
+
+    A fifth of the pairs is held out by a hash of both question numbers, smaller one first, so
+    reposted and swapped pairs stay together.  Word weights and the model come from the
+    other pairs.  Quality is one row: pairs, log loss, log loss of always predicting the duplicate share, accuracy.
+    """
+    key = F.concat_ws(":", F.least("qid1", "qid2"), F.greatest("qid1", "qid2"))
+    rows = df.select("id", "is_duplicate", F.col("question1").alias("one"), F.col("question2").alias("two"),
+                     F.col("is_duplicate").alias("label"), hash_sample_predicate(key).alias("held_out"))
+    train = rows.where(~F.col("held_out"))
+    compared = publish(text_pairs.overlap(rows, text_pairs.word_weights(train)).drop("one", "two"), "compared_questions")
+    model = text_pairs.fit_duplicates(compared.where(~F.col("held_out")))
+    scored = publish(text_pairs.duplicate_probability(model, compared.where("held_out")).select(
+        "id", "is_duplicate", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction")), "question_duplicate_scores")
+    share = train.agg(F.avg("label")).scalar()
+    loss = lambda p: F.avg(-F.when(F.col("is_duplicate") == 1, F.log(p)).otherwise(F.log(1 - p)))
+    quality = scored.agg(F.count(F.lit(1)).alias("n_pairs"), loss(F.col("probability")).alias("log_loss"), loss(share).alias("log_loss_of_share"),
+                         F.avg((F.col("prediction") == F.col("is_duplicate")).cast("double")).alias("accuracy"))
+    return scored, publish(quality, "question_duplicate_quality")
+
+
+def question_duplicate_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out pairs with the probability that both questions ask the same; scores and their quality are written."""
+    return predict_duplicates(pairs(spark, data_dir))[0]
+
+
 def question_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct questions per 20-character length bucket (NULL text, NULL bucket)."""
     cat = question_catalogue_of(pairs(spark, data_dir))
