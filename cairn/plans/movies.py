@@ -7,19 +7,27 @@ Every job that needs the factorisation (rank 50, 10 iterations, regularisation
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import recommend
+from cairn.operators.metrics import nulls_last, rank_rows
 from cairn.operators.relational import top_k_per_group
 from cairn.session import job_folder, publish
+from cairn.sources.keyed_table import KeyedTable
 from cairn.sources.tables import RATING_SCHEMA, RATINGS, TITLES, read_table
 
 QUERY_ITEM = 50
 LOOKUP_IDS = (1, 50, 2147483647)
 TOP_K = 10
 ALS_RANK, ALS_ITERATIONS, ALS_REG = 50, 10, 0.1
+# Grid of the factorisation, and how many fits run at a time.
+GRID_FACTORS, GRID_ALS_REG = (10, 50, 200), (0.01, 0.1, 1.0)
+ALS_PARALLEL = 3
 
 CHOSEN_USERS = (7, 789, 2147483647)
 
@@ -65,9 +73,28 @@ def rating_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     newer, older = log.where(F.col("rated_at") >= middle), log.where(F.col("rated_at") < middle)
     for batch in (newer, older, newer):
         table = recommend.upsert_current(spark, root, batch)
+    recommend.current_table(spark, root).remove_old()
     return recommend.current_view(table)
 
 
+def erase_users(log: KeyedTable, current: KeyedTable, requests: DataFrame) -> DataFrame:
+    """Remove all ratings of the requested users from the log and from the current ratings; returns the log left.
+
+    Only the buckets of these users are rewritten, and the files replaced are removed as
+    :meth:`KeyedTable.remove_old` says.  Asking twice, or for a user without ratings, changes nothing.
+    """
+    users = publish(requests.select("user_id").distinct(), "erasure_requests")
+    for table in (log, current):
+        table.delete(users)
+        table.remove_old()
+    return log.read()
+
+
+def log_table(spark: SparkSession, root: str) -> KeyedTable:
+    """A ratings log stored in buckets of users."""
+    return KeyedTable(spark, root, RATING_SCHEMA, ("user_id",))
+
+
 def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows that fail validation (NULL, non-star rating, unknown film), with the reason.
 
@@ -151,6 +178,38 @@ def movie_als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "item_id", "rating", "prediction")
 
 
+def holdout_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out current ratings, each written once."""
+    train, test = recommend.split_pairs(recommend.training_ratings(ratings_log(spark, data_dir), catalogue(spark, data_dir)))
+    return publish(train, "training_ratings"), publish(test, "held_out_ratings")
+
+
+def movie_als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the factorisation predicts ratings it has not seen, next to predicting the mean."""
+    train, test = holdout_split(spark, data_dir)
+    return recommend.holdout_errors(recommend.fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG), train, test)
+
+
+def movie_als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine factorisations over one hold-out, ranked by error; the leaderboard is written and returned.
+
+    ``ALS_PARALLEL`` fits run side by side, so at most so many sets of factors and ratings are held
+    at once; the largest ranks start first.
+    """
+    train, test = holdout_split(spark, data_dir)
+
+    def errors(rank: int, reg: float) -> dict:
+        found = recommend.holdout_errors(recommend.fit_als(train, rank, ALS_ITERATIONS, reg), train, test).first()
+        return {"n_factors": rank, "reg_param": reg, "rmse": found["rmse"], "rmse_mean": found["rmse_mean"]}
+
+    points = [(rank, reg) for rank in sorted(GRID_FACTORS, reverse=True) for reg in GRID_ALS_REG]
+    with ThreadPool(ALS_PARALLEL) as pool:
+        rows = pool.starmap(inheritable_thread_target(spark)(errors), points, chunksize=1)
+    rank_rows(rows, lambda r: (nulls_last(r["rmse"]), r["n_factors"], r["reg_param"]))
+    board = spark.createDataFrame([tuple(r.values()) for r in rows], "n_factors int, reg_param double, rmse double, rmse_mean double, rank int")
+    return publish(board, "movie_als_leaderboard")
+
+
 def recommendations_with_titles(model: ALSModel, titles: DataFrame) -> DataFrame:
     recs = recommend.recommend_all(model, TOP_K)
     return recs.join(titles.select("item_id", "title"), "item_id", "left").select(

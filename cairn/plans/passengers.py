@@ -14,9 +14,10 @@ one row per passenger_id (a map-side de-duplicating aggregation).
 from __future__ import annotations
 
 import itertools
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from cairn.operators.features import (
 )
 from cairn.operators.metrics import nulls_last, rank_rows, pr_auc, roc_auc
 from cairn.operators.profiling import category_dictionary, category_text, slot_summary, value_counts
+from cairn.operators.sampling import train_test_split
 from cairn.session import publish
 from cairn.sources.tables import PASSENGERS, read_table
 
@@ -153,32 +155,32 @@ def passenger_svm_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_rows bigint, n_correct bigint, accuracy double, iterations_run int")
 
 
-def grid_search(df: DataFrame, loss: str, label_fmt: str) -> DataFrame:
-    """Leaderboard of the 360-point descent grid on a passenger manifest.
+def grid_leaderboard(scaled: DataFrame, n_slots: int, loss: str, label_fmt: str) -> list[dict]:
+    """The 360 points of the descent grid on standardised rows, ranked by training accuracy, with their weights.
 
-    Features are scaled once and persisted; the 72 (step, penalty, type)
-    trajectories advance together with snapshots at each iteration count, and
-    the 360 snapshots are scored on the training rows in one pass.
+    The 72 (step, penalty, type) trajectories advance together with snapshots at each
+    iteration count, and the 360 snapshots are scored on the same rows in one pass.
     """
-    spark = df.sparkSession
-    scaled, n_slots = scaled_labelled(df)
     settings = _grid_settings()
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     snaps = descent.descend(scaled, loss, settings, GRID_ITERATIONS, n_slots)
     keys = [(i, t) for t in GRID_ITERATIONS for i in range(len(settings))]
-    metrics = dict(zip(keys, descent.score(scaled, [snaps[k] for k in keys], n_slots, descent.CLASSIFY)))
-    scaled.unpersist()
     rows = []
-    for t in GRID_ITERATIONS:
-        for i, s in enumerate(settings):
-            rows.append({"iterations": t, "step": s.step, "reg_param": s.reg_param, "reg_type": s.reg_type,
-                         "label": label_fmt % (t, s.step, s.reg_param, s.reg_type),
-                         "accuracy": metrics[(i, t)]["accuracy"]})
-    rank_rows(rows, lambda r: (nulls_last(r["accuracy"], descending=True), r["iterations"], r["step"],
-                               r["reg_param"], r["reg_type"]))
-    return spark.createDataFrame([tuple(r[c] for c in ("iterations", "step", "reg_param", "reg_type",
-                                                       "label", "accuracy", "rank")) for r in rows],
-                                 GRID_SCHEMA)
+    for (i, t), m in zip(keys, descent.score(scaled, [snaps[k] for k in keys], n_slots, descent.CLASSIFY)):
+        s = settings[i]
+        rows.append({"iterations": t, "step": s.step, "reg_param": s.reg_param, "reg_type": s.reg_type,
+                     "label": label_fmt % (t, s.step, s.reg_param, s.reg_type), "accuracy": m["accuracy"], "snapshot": snaps[i, t]})
+    return rank_rows(rows, lambda r: (nulls_last(r["accuracy"], descending=True), r["iterations"], r["step"],
+                                      r["reg_param"], r["reg_type"]))
+
+
+def grid_search(df: DataFrame, loss: str, label_fmt: str) -> DataFrame:
+    """Leaderboard of the 360-point descent grid on a passenger manifest, whose features are scaled and persisted once."""
+    scaled, n_slots = scaled_labelled(df)
+    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = grid_leaderboard(scaled, n_slots, loss, label_fmt)
+    scaled.unpersist()
+    return df.sparkSession.createDataFrame([tuple(r[c] for c in ("iterations", "step", "reg_param", "reg_type", "label", "accuracy", "rank"))
+                                            for r in rows], GRID_SCHEMA)
 
 
 def svm_grid_search(df: DataFrame) -> DataFrame:
@@ -241,43 +243,83 @@ def passenger_logistic_converged(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- naive Bayes
 
+def naive_bayes_weights(data: DataFrame, n_slots: int) -> list[np.ndarray]:
+    """Per smoothing value the weights of multinomial naive Bayes: the log odds of label 1 are the
+    last weight plus the product of the others with the features."""
+    sums = data.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col("features")[j]).alias(f"s{j}") for j in range(n_slots)]).collect()
+    n_c, s_c = np.zeros(2), np.zeros((2, n_slots))
+    for r in sums:
+        n_c[int(r["label"])], s_c[int(r["label"])] = r["n"], [r[f"s{j}"] for j in range(n_slots)]
+    if not n_c.all():  # one class only: always predict it
+        return [np.append(np.zeros(n_slots), 1.0 if n_c[1] else -1.0)] * len(NB_SMOOTHING)
+    out = []
+    for lam in NB_SMOOTHING:
+        prior = np.log((n_c + lam) / (n_c.sum() + 2 * lam))
+        theta = np.log((s_c + lam) / (s_c.sum(axis=1, keepdims=True) + n_slots * lam))
+        out.append(np.append(theta[1] - theta[0], prior[1] - prior[0]))
+    return out
+
+
+def naive_bayes_leaderboard(data: DataFrame, n_slots: int) -> list[dict]:
+    """The smoothing values ranked by training accuracy (ties: smaller smoothing), with their weights."""
+    snaps = [descent.Snapshot(w, 0, False) for w in naive_bayes_weights(data, n_slots)]
+    scores = descent.score(data, snaps, n_slots, descent.CLASSIFY)
+    rows = [{"smoothing": lam, "label": "smoothing:%f" % lam, "accuracy": m["accuracy"], "snapshot": s}
+            for lam, s, m in zip(NB_SMOOTHING, snaps, scores)]
+    return rank_rows(rows, lambda r: (nulls_last(r["accuracy"], descending=True), r["smoothing"]))
+
+
 def passenger_naive_bayes_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on unscaled interleaved features over six smoothing values,
-    ranked by training accuracy (ties: smaller smoothing)."""
-    feats, d = encoded(manifest(spark, data_dir), INTERLEAVED)
+    ranked by training accuracy."""
+    feats, n_slots = encoded(manifest(spark, data_dir), INTERLEAVED)
     data = feats.where(F.col("label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    sums = data.groupBy("label").agg(F.count(F.lit(1)).alias("n"),
-                                     *[F.sum(F.col("features")[j]).alias(f"s{j}") for j in range(d)]).collect()
-    n_c = {0: 0, 1: 0}
-    s_c = {0: np.zeros(d), 1: np.zeros(d)}
-    for r in sums:
-        c = int(r["label"])
-        n_c[c] = r["n"]
-        s_c[c] = np.array([r[f"s{j}"] for j in range(d)], dtype=np.float64)
-    n = n_c[0] + n_c[1]
-    correct_cols = []
-    for i, lam in enumerate(NB_SMOOTHING):
-        prior = {c: np.log((n_c[c] + lam) / (n + 2 * lam)) for c in (0, 1)}
-        theta = {c: np.log((s_c[c] + lam) / (s_c[c].sum() + d * lam)) for c in (0, 1)}
-        s0 = F.lit(float(prior[0])) + dot("features", vector_literal(theta[0]))
-        s1 = F.lit(float(prior[1])) + dot("features", vector_literal(theta[1]))
-        if n_c[1] == 0:
-            pred = F.lit(0.0)
-        elif n_c[0] == 0:
-            pred = F.lit(1.0)
-        else:
-            pred = F.when(s1 > s0, F.lit(1.0)).otherwise(F.lit(0.0))
-        correct_cols.append(F.sum((pred == F.col("label")).cast("long")).alias(f"c{i}"))
-    counts = data.agg(F.count(F.lit(1)).alias("n"), *correct_cols).collect()[0]
+    rows = naive_bayes_leaderboard(data, n_slots)
     data.unpersist()
-    rows = [{"smoothing": lam, "accuracy": counts[f"c{i}"] / counts["n"] if counts["n"] else None}
-            for i, lam in enumerate(NB_SMOOTHING)]
-    rank_rows(rows, lambda r: (nulls_last(r["accuracy"], descending=True), r["smoothing"]))
     board = spark.createDataFrame([(r["smoothing"], r["accuracy"], r["rank"]) for r in rows],
                                   "smoothing double, accuracy double, rank int")
     return publish(board, "passenger_naive_bayes_leaderboard")
 
 
+# ---------------------------------------------------------------- choice of a classifier
+
+def select_model(df: DataFrame) -> DataFrame:
+    """Tune SVM, logistic regression and naive Bayes on training passengers and compare the winners on unseen ones.
+
+    Passengers of the seeded hash sample are the test rows.  Slots are standardised with moments of the
+    training rows, every grid is trained and ranked on them alone, and each family's winner meets the test
+    rows once.  Both descents advance side by side, so the cluster is busy while the other one waits.
+    """
+    spark = df.sparkSession
+    feats, n_slots = encoded(df, INTERLEAVED)
+    feats = feats.where(F.col("label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = train_test_split(feats, "passenger_id")
+    means, sds, _ = slot_moments(train, "features", n_slots)
+    scaled = lambda part: part.select("label", standardize("features", means, sds).alias("features"))
+    fit = scaled(train).persist(StorageLevel.MEMORY_AND_DISK)
+    with ThreadPool(2) as pool:
+        svm, logistic = pool.starmap(inheritable_thread_target(spark)(grid_leaderboard), [
+            (fit, n_slots, descent.HINGE, SVM_LABEL), (fit, n_slots, descent.LOGISTIC, LOGISTIC_LABEL)])
+    boards = {"svm": svm, "logistic": logistic, "naive_bayes": naive_bayes_leaderboard(train, n_slots)}
+    winners = {family: min(rows, key=lambda r: r["rank"]) for family, rows in boards.items()}
+    linear = descent.score(scaled(test), [winners[f]["snapshot"] for f in ("svm", "logistic")], n_slots, descent.CLASSIFY)
+    bayes = descent.score(test, [winners["naive_bayes"]["snapshot"]], n_slots, descent.CLASSIFY)
+    common = train.agg(F.coalesce((F.avg("label") > 0.5).cast("double"), F.lit(0.0)).alias("l")).first()["l"]
+    majority = test.agg(F.avg((F.col("label") == common).cast("double")).alias("a")).first()["a"]
+    rows = [{"family": f, "label": w["label"], "train": w["accuracy"], "test": m["accuracy"]}
+            for (f, w), m in zip(winners.items(), [*linear, *bayes])]
+    rank_rows(rows, lambda r: (nulls_last(r["test"], descending=True), r["family"]))
+    fit.unpersist()
+    feats.unpersist()
+    return spark.createDataFrame([(r["family"], r["label"], r["train"], r["test"], majority, r["rank"]) for r in rows],
+                                 "family string, label string, train_accuracy double, test_accuracy double, majority_accuracy double, rank int")
+
+
+def passenger_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best survival classifier of each family on held-out passengers; the comparison is written and returned."""
+    return publish(select_model(manifest(spark, data_dir)), "passenger_model_selection")
+
+
 # ---------------------------------------------------------------- scoring
 
 def survival_model(train: DataFrame) -> LogisticRegression:
