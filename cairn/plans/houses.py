@@ -13,8 +13,8 @@ from __future__ import annotations
 import itertools
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from cairn.operators.profiling import (
     value_counts,
 )
 from cairn.operators.sampling import hash_sample, train_test_split, with_split
+from cairn.operators.trees import predict_cut_trees, read_nodes, slot_importance
 from cairn.session import job_folder, publish
 from cairn.sources.tables import HOUSES, read_table
 
@@ -364,27 +365,21 @@ def _tree(depth: int, bins: int) -> DecisionTreeRegressor:
 
 
 def house_price_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """49 regression trees (depth x bins) fitted on the train split, ranked by test RMSLE.
+    """49 regression trees (depth x bins) of the train split, ranked by test RMSLE.
 
-    The split is persisted once; fits run concurrently from a small thread pool,
-    as Spark's tuning estimators do, and all predictions are scored in one job.
+    One tree of the largest depth is fitted for each number of bins; cut off at a smaller depth it
+    is the tree of that depth.  The split is persisted once, fits run side by side, and one pass
+    over the test rows scores all trees.
     """
     train, test = tree_rows(listings(spark, data_dir))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    grid = list(itertools.product(TREE_DEPTHS, TREE_BINS))
-    workers = max(1, min(8, spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        models = list(pool.map(lambda p: _tree(*p).fit(train), grid))
-    scored = None
-    for (depth, bins), model in zip(grid, models):
-        part = model.transform(test).select(F.lit(depth).alias("max_depth"), F.lit(bins).alias("max_bins"),
-                                            "label", "prediction")
-        scored = part if scored is None else scored.unionByName(part)
-    res = regression_metrics(scored, "label", "prediction", ["max_depth", "max_bins"]).collect()
+    fit = inheritable_thread_target(spark)(lambda bins: read_nodes(spark, _tree(max(TREE_DEPTHS), bins).fit(train)))
+    with ThreadPoolExecutor(max_workers=len(TREE_BINS)) as pool:
+        trees = dict(zip(TREE_BINS, pool.map(fit, TREE_BINS)))
     train.unpersist()
-    test.unpersist()
-    rows = [r.asDict() for r in res]
+    scored = predict_cut_trees(test.withColumn("features", vector_to_array("fv")), trees, TREE_DEPTHS).withColumnsRenamed(
+        {"tree": "max_bins", "depth": "max_depth"})
+    rows = [r.asDict() for r in regression_metrics(scored, "label", "prediction", ["max_depth", "max_bins"]).collect()]
     rank_rows(rows, lambda r: (nulls_last(r["rmsle"]), r["max_depth"], r["max_bins"]))
     board = spark.createDataFrame(
         [(r["max_depth"], r["max_bins"], TREE_LABEL % (r["max_depth"], r["max_bins"]), r["mse"], r["mae"],
@@ -394,6 +389,15 @@ def house_price_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(board, "house_tree_leaderboard")
 
 
+def house_tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the price tree's gain (depth 5, 32 bins) comes from splits on each house column."""
+    train, _ = tree_rows(listings(spark, data_dir))
+    columns = [b.column for b in ORDINAL.blocks]
+    shares = slot_importance(read_nodes(spark, _tree(5, 32).fit(train)), len(columns))
+    return spark.createDataFrame([(i, c, float(s)) for i, (c, s) in enumerate(zip(columns, shares))],
+                                 "position int, column_name string, importance double")
+
+
 def house_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth and node count of one tree (depth 5, 32 bins) fitted on the train split."""
     train, _ = tree_rows(listings(spark, data_dir))
