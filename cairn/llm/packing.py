@@ -101,7 +101,10 @@ class WordTokenizer:
             return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
         if word.isalpha():  # of bytes: ASCII letters only
             return self.merge(word.lower() + b"\0")
-        text = unicodedata.normalize("NFC", word.decode()).replace("Σ", "σ").lower()
+        text = word.decode()
+        if any(unicodedata.category(c) == "Cn" for c in text):  # characters that the two Unicode versions may treat differently
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return [i for part in self.parts(text) for i in self.merge(part.encode() + b"\0")]
 
     def ids(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -75,6 +75,14 @@ class Permuter:
         return "".join(reversed(out))
 
 
+def alike(step: Callable, value, trait: Callable):
+    """Permute ``value`` by ``step`` among the values with the same ``trait``: again and again until it is back."""
+    wanted, value = trait(value), step(value)
+    while trait(value) != wanted:
+        value = step(value)
+    return value
+
+
 def luhn_digit(digits: str) -> str:
     """The check digit that belongs behind ``digits``."""
     doubled = [int(d) * (2 - i % 2) for i, d in enumerate(reversed(digits))]
@@ -83,6 +91,8 @@ def luhn_digit(digits: str) -> str:
 
 #: Country codes of telephone numbers with one and with two digits; all others have three.
 SHORT_CODES = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+#: A North American number behind its country code.
+AMERICAN = re.compile(r"[2-9]\d{2}[2-9]\d{6}")
 #: How many characters the IBANs of a country have.
 IBAN_LENGTHS = {country: int(size) for size, countries in (part.split(":") for part in (
     "15:NO 16:BE 18:DK,FI,FO,GL,NL 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,TL "
@@ -105,13 +115,17 @@ def card(found: re.Match, permute: Permuter) -> str | None:
 
 
 def phone(found: re.Match, permute: Permuter) -> str | None:
-    if not 8 <= sum(c.isdigit() for c in found[0]) <= 15:
+    """The digits behind the country code are permuted without their spacing, so every spelling of a number
+    gets the same digits; numbers without a country code are North American."""
+    digits = re.sub(r"\D", "", found[0])
+    if found[0][0] != "+":
+        digits = "1" + digits
+    if not 8 <= len(digits) <= 15 or found[0][0] != "+" and not AMERICAN.fullmatch(digits, 1):
         return None
-    country = re.match(r"(?:\+\d*)?", found[0])[0]
-    if len(country) > 4:  # no gap behind the country code
-        short = SHORT_CODES.match(country, 1)
-        country = country[:short.end() if short else 4]
-    return country + permute.string(found[0][len(country):], "phone")
+    short = SHORT_CODES.match(digits)
+    code = digits[:short.end() if short else 3]
+    new = alike(lambda d: permute.string(d, f"phone {code}", ALPHABETS[:1]), digits[len(code):], lambda d: bool(AMERICAN.fullmatch(d)))
+    return refill(found[0], code + new if found[0][0] == "+" else new)
 
 
 def address(found: re.Match, permute: Permuter) -> str | None:
@@ -126,10 +140,16 @@ def email(found: re.Match, permute: Permuter) -> str:
     return f"{permute.string(name, 'email')}@{domain}"
 
 
-def secret(found: re.Match, permute: Permuter) -> str:
+def secret(found: re.Match, permute: Permuter) -> str | None:
+    """A quoted value counts as a secret, any other only if it mixes letters and digits and is no piece of code."""
     value = found["value"]
-    classes = ("0123456789abcdef",) if re.fullmatch("[0-9a-f]+", value) else ALPHABETS
-    return found[0][:found.start("value") - found.start()] + permute.string(value, "secret", classes)
+    mixed = lambda v: bool(re.search(r"\d", v) and re.search(r"[^\W\d_]", v) and not CODE.search(v))
+    if not found["quote"] and not mixed(value):
+        return None
+    hexadecimal = lambda v: bool(re.fullmatch("[0-9a-f]+", v))
+    classes = (ALPHABETS[0] + "abcdef",) if hexadecimal(value) else ALPHABETS
+    new = alike(lambda v: permute.string(v, "secret", classes), value, lambda v: (mixed(v), hexadecimal(v)))
+    return found[0][:found.start("value") - found.start()] + new + found[0][found.end("value") - found.start():]
 
 
 def social(found: re.Match, permute: Permuter) -> str | None:
@@ -163,26 +183,37 @@ def iban(found: re.Match, permute: Permuter) -> str | None:
 
 
 def date(found: re.Match, permute: Permuter) -> str | None:
+    """A date keeps its order of day, month and year; with slashes, the month comes first where it cannot be second."""
     text = found[0]
     year_first = text[4] == "-"
     year, month, day = map(int, text.split("-") if year_first else reversed(re.split(r"[./]", text)))
+    month_first = text[2] == "/" and month > 12
+    if month_first:
+        month, day = day, month
     try:
         then = dt.date(year, month, day)
     except ValueError:
         return None
     if not FIRST_DAY <= then <= LAST_DAY:
         return None
-    days = permute.number((then - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
-    then = FIRST_DAY + dt.timedelta(days)
-    return then.isoformat() if year_first else f"{then.day:02d}{text[2]}{then.month:02d}{text[5]}{then.year:04d}"
+    count = (LAST_DAY - FIRST_DAY).days + 1
+    then = alike(lambda d: FIRST_DAY + dt.timedelta(permute.number((d - FIRST_DAY).days, count, "date")), then, lambda d: d.day > 12)
+    if year_first:
+        return then.isoformat()
+    first, second = (then.month, then.day) if month_first else (then.day, then.month)
+    return f"{first:02d}{text[2]}{second:02d}{text[5]}{then.year:04d}"
+
 
+#: Calls, indexes and attribute names of plain words, which are no secrets.
+CODE = re.compile(r"[(\[{]|^[^\W\d]+\d*(?:\.[^\W\d]+\d*)+$")
 
 #: What each kind looks like and how it is replaced; the first that fits at a place counts.
 KINDS: dict[str, tuple[str, Callable[[re.Match, Permuter], str | None]]] = {
     "email": (r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+", email),
-    "secret": (r"(?i:\b(?:token|secret|password|passwd|api[_-]?key))\s?[=:]\s?[\"']?(?P<value>[^\s\"'`<>,;&]{7,}[^\s\"'`<>,;&.:!?)\]}])", secret),
-    "phone": (r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{1,4})){2,6}"
-              r"|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4})(?!\w)", phone),
+    "secret": (r"(?i:\b(?:token|secret|password|passwd|api[_-]?key))[\"']?\s?[=:]\s?(?P<quote>[\"'])?(?P<value>[^\s\"'`<>,;&]{7,}"
+               r"(?(quote)[^\s\"'`<>,;&](?=(?P=quote))|[^\s\"'`<>,;&.:!?)\]}]))", secret),
+    "phone": (r"(?<![\w+])(?:\+[1-9]\d{0,2}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{3,4}|\+[1-9]\d{0,2}(?:[ .-]?(?:\(\d{1,4}\)|\d{1,4})){2,6}"
+              r"|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|[.-]\d)", phone),
     "iban": (r"\b[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", iban),
     "date": (r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?:(?=T\d{2}:?\d{2})|(?![\w-]))", date),
     "address": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", address),

@@ -228,6 +228,31 @@ def test_whole_secrets_and_other_spellings_are_replaced():
     assert pseudonyms.pseudonymize_text(hidden, pseudonyms.Permuter("k", backwards=True)) == (text, count)
 
 
+def test_code_and_prose_keep_their_words():
+    # made-up lines that look like credentials or telephone numbers but are none
+    for text in ("token = tokenizer.encode(text)", "password = get_password2()", "The secret: perseverance", "token = self.tokens2.next_one", "token: str = values[0]",
+                 "rate +0.12345678", "version 1.234.567.8901", "secret = 1234567890123"):
+        assert pseudonyms.pseudonymize_text(text, pseudonyms.Permuter("k")) == (text, 0)
+
+
+def test_every_spelling_of_a_telephone_number_or_date_is_linked():
+    # invented numbers, dates and credentials
+    there, back = pseudonyms.Permuter("k"), pseudonyms.Permuter("k", backwards=True)
+    digits = lambda t: "".join(c for c in t if c.isdigit())[-10:]
+    spellings = ["+1 826 555 4081", "+1 (826) 555-4081", "+18265554081", "(826) 555-4081", "826-555-4081", "826.555.4081"]
+    new = [pseudonyms.pseudonymize_text(s, there) for s in spellings]
+    assert {n for _, n in new} == {1} and len({digits(t) for t, _ in new}) == 1 and digits(new[0][0]) != "8265554081"
+    (us, _), (iso, _), (slashed, _) = (pseudonyms.pseudonymize_text(t, there) for t in ("12/31/1999", "1999-12-31", "31/12/1999"))
+    assert us != "12/31/1999" and f"{us[6:]}-{us[:2]}-{us[3:5]}" == iso == f"{slashed[6:]}-{slashed[3:5]}-{slashed[:2]}"
+    pick = random.Random(4)
+    texts = [*spellings, "+44 20 7946 0958", "+442079460958", 'a = {"api_key": "correcthorse"}', "token=0a1b2c3d", "token: zz12yy34"]
+    texts += [f"{m:02d}/{d:02d}/{pick.randint(1900, 2099)}" for m in range(1, 13) for d in range(1, 29)]
+    texts += ["token=" + "".join(pick.choices("0123456789abcdef", k=8)) for _ in range(300)]
+    for text in texts:
+        hidden, count = pseudonyms.pseudonymize_text(text, there)
+        assert pseudonyms.pseudonymize_text(hidden, back) == (text, count), text
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_feistel_is_a_permutation(size):
     there, back = pseudonyms.Permuter("k"), pseudonyms.Permuter("k", backwards=True)
