@@ -1,6 +1,7 @@
 """Prepare a document table for training: filter, deduplicate, decontaminate, pseudonymize and pack.
 
-Every stage gets the documents that the one before it kept, as a written table.
+Every stage gets the documents that the one before it kept, as a written table, and takes NULLs
+in any column, repeated rows and empty tables.  Documents with a NULL id are never taken for copies.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
+    """Keep one document of each group of near copies, the one with the smallest id, and one row of each id."""
     groups = near_duplicates.near_duplicate_groups(docs)
     copies = groups.where("doc_id <> component").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti").select(*docs.columns)
+    left = docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("again"))
+    single = left.join(repeated, left["doc_id"] == repeated["again"], "left_anti")
+    return single.unionByName(left.join(repeated, left["doc_id"] == repeated["again"], "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
