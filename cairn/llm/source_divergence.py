@@ -201,11 +201,10 @@ def count_terms(docs: DataFrame, vocabulary: DataFrame, segments: list) -> DataF
     the transducers that may know its terms, with each distinct term written once; a transducer
     that much text passes through is copied to several tasks.
     """
-    bounds: dict[str, tuple[list[bytes], list[int]]] = {}
-    for number, s in enumerate(segments):
-        firsts, numbers = bounds.setdefault(s["lang"], ([], []))
-        firsts.append(s["first"].encode())
-        numbers.append(number)
+    bounds: dict[str, tuple[list[bytes], np.ndarray]] = {}
+    for name in {s["lang"] for s in segments}:
+        mine = [i for i, s in enumerate(segments) if s["lang"] == name]
+        bounds[name] = [segments[i]["first"].encode() for i in mine], np.array(mine)
     copies = np.array([s["copies"] for s in segments], np.int64)
     schema = T.StructType([T.StructField("segment", T.LongType()), T.StructField("copy", T.LongType()), T.StructField("is_text", T.BooleanType()),
                            T.StructField("lang", T.StringType()), T.StructField("source", T.StringType()),
@@ -219,11 +218,11 @@ def count_terms(docs: DataFrame, vocabulary: DataFrame, segments: list) -> DataF
             terms, group, counts = distinct_terms(batch.column("text"), langs.indices.to_numpy().astype(np.int64) * width + sources.indices.to_numpy(), False)
             names, titles = langs.dictionary.to_pylist(), sources.dictionary.to_pylist()
             where = np.full(len(terms), -1, np.int64)
-            for i, (term, g) in enumerate(zip(terms, group.tolist())):
-                firsts, numbers = bounds.get(names[g // width], ((), ()))
-                at = bisect_right(firsts, term) - 1
-                if at >= 0:
-                    where[i] = numbers[at]
+            for code, name in enumerate(names):
+                if name in bounds:
+                    firsts, numbers = bounds[name]
+                    mine = np.flatnonzero(group // width == code)
+                    where[mine] = numbers[np.maximum(0, [bisect_right(firsts, terms[i]) - 1 for i in mine.tolist()])]
             order = np.lexsort((group, where))
             order = order[where[order] >= 0]
             cuts = np.flatnonzero(np.diff(where[order] * (len(names) * width) + group[order], prepend=-1))
@@ -255,24 +254,28 @@ def count_terms(docs: DataFrame, vocabulary: DataFrame, segments: list) -> DataF
                                                   pa.array(some + base), pa.array(sums[some])], names=counted.names)
             totals.clear()
 
-        for batch in batches:
-            for row in range(batch.num_rows):
-                segment, _, is_text, lang, source, body, counts = (c[row] for c in batch.columns)
-                if not is_text.as_py():
+        for batch in slices(batches, "body"):
+            loads = np.flatnonzero(~batch.column("is_text").to_numpy(zero_copy_only=False))
+            for first, after in zip([0, *loads.tolist()], [*loads.tolist(), batch.num_rows]):
+                part = batch.slice(first, after - first)
+                if first in loads and part.num_rows:
                     yield from flushed()
-                    transducer, base = TermTransducer.from_bytes(body.as_py()), segment.as_py() * SEGMENT
-                    n_terms = counts.as_py()[0]
+                    transducer = TermTransducer.from_bytes(part.column("body")[0].as_py())
+                    base, n_terms = part.column("segment")[0].as_py() * SEGMENT, part.column("counts")[0].as_py()[0]
+                    part = part.slice(1)
+                if not part.num_rows:
                     continue
-                data = np.frombuffer(body.as_buffer(), np.uint8)
-                starts, ends = word_spans(data, np.array([0, len(data)]), GAPS)
-                places = transducer.ordinals(data, starts, ends)
-                name = lang.as_py(), source.as_py()
-                if name not in totals:
-                    if (len(totals) + 1) * n_terms > COUNTERS:
-                        yield from flushed()
-                    totals[name] = np.zeros(n_terms, np.int64)
-                known = places >= 0
-                totals[name][places[known]] += counts.values.to_numpy()[known]
+                data, offsets = utf8(part.column("body"))
+                starts, ends = word_spans(data, offsets, GAPS)
+                places, counts = transducer.ordinals(data, starts, ends), part.column("counts").flatten().to_numpy()
+                cuts = np.searchsorted(starts, offsets).tolist()
+                for name, a, b in zip(zip(part.column("lang").to_pylist(), part.column("source").to_pylist()), cuts[:-1], cuts[1:]):
+                    if name not in totals:
+                        if (len(totals) + 1) * n_terms > COUNTERS:
+                            yield from flushed()
+                        totals[name] = np.zeros(n_terms + 1, np.int64)
+                    totals[name][places[a:b]] += counts[a:b]  # terms of a piece differ; unknown ones go to the end
+                    totals[name][-1] = 0
         yield from flushed()
 
     return meeting.mapInArrow(count, counted).groupBy("lang", "source", "ordinal").agg(F.sum("count").alias("count"))
