@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from cairn.llm.components import components
 from cairn.llm.frames import need, python_ready, stored
-from cairn.llm.spans import LOWER, mix, slices, span_hashes, utf8, window_hashes, word_spans
+from cairn.llm.spans import LOWER, mix, release, slices, span_hashes, utf8, window_hashes, word_spans
 
 BANDS = 40
 SKETCH_BITS = 1024
@@ -96,6 +96,7 @@ def fingerprints(docs: DataFrame, key: str, text: str, width: int, similarity: f
                            T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in slices(batches, text):
             shingles, sizes = shingle_sets(batch.column(text), width)
             some = np.flatnonzero(sizes)
@@ -176,6 +177,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, key: str, text: str, wid
     schema = T.StructType([*(f for f in texts.schema.fields if f.name != "text"), T.StructField("shingles", T.BinaryType())])
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in slices(batches, "text"):
             shingles, counts = shingle_sets(batch.column("text"), width)
             ends = np.concatenate(([0], np.cumsum(counts) * 8)).astype(np.int32)
@@ -185,6 +187,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, key: str, text: str, wid
     kind = groups.schema["doc"].dataType
 
     def compare(table: pa.Table) -> pa.Table:
+        release()
         table = table.sort_by("doc")
         names = table.column("doc").combine_chunks()
         block = table.column("block").to_numpy()

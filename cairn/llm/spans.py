@@ -120,6 +120,11 @@ def held(make: Callable, *names):
     return _held[make, names]
 
 
+def release() -> None:
+    """Drop what :func:`held` keeps for earlier steps; for steps that need much memory and no tokenizer."""
+    _held.clear()
+
+
 class SpanMemory:
     """Remembers a short list of numbers for every distinct span, such as a word's token ids.
 
