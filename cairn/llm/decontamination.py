@@ -74,10 +74,10 @@ def benchmark_windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
 
 
 def agreeing(pairs: Column) -> Column:
-    """Whether placeholder values (``ours``, ``theirs``) map one to one."""
-    values = lambda side: F.size(F.array_distinct(F.transform(pairs, lambda p: p[side])))
-    distinct = F.size(F.array_distinct(pairs))
-    return (distinct == values("ours")) & (distinct == values("theirs"))
+    """Whether each value of the item (``ours``) always stands for one value of the document (``theirs``).
+
+    Two values of the item may well stand for the same one, as when 3 and 5 are both asked anew as 4."""
+    return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["ours"])))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",

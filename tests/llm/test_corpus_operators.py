@@ -201,6 +201,15 @@ def test_exact_copy_behind_the_same_template_is_found(spark):
     assert {(r.doc_id, r.coverage, r.same_values) for r in got} == {(1, 1.0, True), (3, 1.0, True)}
 
 
+def test_new_values_may_be_equal_but_not_one_value_differ(spark):
+    item = "Ann puts 3 big red baskets and then 5 small green baskets on the old table; how many baskets stand there now?"
+    docs = [item.replace("3", "4").replace("5", "6"), item.replace("3", "4").replace("5", "4")]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    reverse = [(1, item), (2, docs[1])]  # the second item has one value where the first document has two
+    got = decontamination.benchmark_leaks(df, spark.createDataFrame(reverse, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 1), (1, 2)}
+
+
 def test_pseudonyms_turn_back_and_keep_links(spark):
     # invented personal data
     text = ("Ann ann.lee7@example.com, +1 (826) 555-4081, born 1984-02-29 or 31/12/1999, 123-45-6789, DE89370400440532013000, 10.0.0.255, "
