@@ -1,7 +1,7 @@
 """Find the licence of every file, from its own notice or from a licence file above it.
 
 Whole licence files, whole headers and their paragraphs are compared with full licence texts
-and headers by the cosine of sparse TF-IDF vectors, single lines with one-line notices, and
+and headers by the cosine of sparse TF-IDF vectors, single clauses with short notices, and
 SPDX lines are read as they are.  Files without a notice inherit from the licence file in the
 nearest directory above them.  All steps are built-in Spark expressions and joins.
 """
@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Callable
-from functools import reduce
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from importlib.resources import files as package_files
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +19,15 @@ from pyspark.sql import functions as F
 
 from cairn.llm.frames import need, stored
 
+#: Licences that are often named by their SPDX identifier or a form of it.
+NAMED = ("MIT", "ISC", "Unlicense", "Apache-2.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
 #: Usual notices of common licences, by SPDX identifier.
-TEMPLATES = (
+NOTICES = (
+    *((name, form.format(name)) for name in NAMED for form in ("License {}", "This project is licensed under the terms of the {} License")),
+    ("GPL-2.0", "License GPLv2"),
+    ("GPL-3.0", "License GPLv3"),
+    ("BSD-3-Clause", "governed by a BSD-style license"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
@@ -57,11 +63,19 @@ HEADERS = (
                 "file, You can obtain one at https://mozilla.org/MPL/2.0/."),
 )
 
-#: Only lines with one of these can be a notice.
+#: Only texts with one of these can be a notice.
 TELLING = r"(?i)licen[cs]e|permission is|redistribut|public domain|spdx|free software"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-._].*)?$"
+#: A heading that names no licence, and the line breaks and underlining before the line that does.
+HEADING = r"(?im)^([ \t#*/=]*licen[cs]e[ \t#*:=]*)\r?\n(?:[ \t=-]*\r?\n)*+"
+#: Where one clause of a line ends and the next begins.
+CLAUSE_ENDS = r"(?<=[.;!?])\s+|\s+[-\u2013\u2014]+\s+|[()|]|/\*|\*/"
+#: Clauses that say which licence does not hold.
+DENIAL = r"(?i)\b(not|never|no longer|isn.t|nor)\b.{0,60}\b(under|licen[cs]ed|released)\b"
 LEAST_SIMILARITY = 0.6
-#: The same for whole files, headers and paragraphs, which hold names and years besides.
+#: What a word that no notice has weighs, as a share of the weight of the rarest ones.
+UNKNOWN_WORD = 0.9
+#: The least similarity for whole files, headers and paragraphs, which hold names and years besides.
 LEAST_WHOLE = 0.7
 SPDX = r"(?i:SPDX-License-Identifier):\s*([(]*[A-Za-z0-9][\w.+-]*[)]*(?: +(?:AND|OR|WITH) +[(]*[A-Za-z0-9][\w.+-]*[)]*)*)"
 #: What opens or closes a comment line.
@@ -72,38 +86,6 @@ def words_of(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
 
 
-def summed(counts: Column, values: Column, weight: Callable) -> Column:
-    """The sum over the words of a line of their count times their value for one template."""
-    return F.aggregate(counts, F.lit(0.0), lambda s, c: s + c["n"] * weight(values, c["word"], 0.0))
-
-
-def similarities(line: Column, templates: tuple = TEMPLATES) -> Column:
-    """An array with the cosine of a line and each template (``similarity``, ``license``).
-
-    A word weighs its count times its inverse document frequency among the templates; words
-    that no template has weigh like the rarest ones, in the length of the line's vector.  A line
-    without the numbers of a template, such as its version, is not like it at all.
-    """
-    texts = [Counter(words_of(t)) for _, t in templates]
-    seen = Counter(w for t in texts for w in t)
-    idf = {w: 1 + math.log((1 + len(texts)) / (1 + n)) for w, n in seen.items()}
-    rare = 1 + math.log((1 + len(texts)) / 2)
-    weight = lambda table, word, default: F.coalesce(F.try_element_at(table, word), F.lit(default))
-    table = lambda values: F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
-    words = F.filter(F.split(F.lower(line), "[^a-z0-9]+"), lambda w: w != "")
-    counts = F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("word"), F.size(F.filter(words, lambda v: v == w)).alias("n")))
-    square = F.aggregate(counts, F.lit(0.0), lambda s, c: s + F.pow(c["n"] * weight(table(idf), c["word"], rare), F.lit(2)))
-    scores = []
-    for (name, _), text in zip(templates, texts):
-        length = math.sqrt(sum((n * idf[w]) ** 2 for w, n in text.items()))
-        dot = table({w: n * idf[w] ** 2 / length for w, n in text.items()})
-        shared = summed(counts, dot, weight)
-        numbered = reduce(lambda a, n: a & F.array_contains(words, n), sorted(w for w in text if w.isdigit()), F.lit(True))
-        cosine = F.when(numbered, shared / F.sqrt(F.greatest(square, F.lit(1e-9)))).otherwise(0.0)
-        scores.append(F.struct(cosine.alias("similarity"), F.lit(name).alias("license")))
-    return F.array(*scores)
-
-
 def whole_templates() -> list[tuple[str, str]]:
     """Headers and full licence texts.  The Affero text follows the general one but for its name and one section."""
     full = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in package_files(__package__).joinpath("licenses").iterdir() if f.name.endswith(".txt")]
@@ -111,38 +93,50 @@ def whole_templates() -> list[tuple[str, str]]:
     return [*HEADERS, *sorted(full), ("AGPL-3.0", affero)]
 
 
-def whole_matches(units: DataFrame) -> DataFrame:
+def best_matches(units: DataFrame, templates: Sequence[tuple[str, str]], least: float, unknown: float = 1.0, versions: bool = False) -> DataFrame:
     """The best template of each ``unit`` of a ``path``: ``path``, ``rank``, ``similarity`` and ``license``.
 
-    Words weigh by their inverse document frequency, so words of every licence hardly count.
+    Words weigh by how few licences have them, so words of every licence hardly count; words of no
+    template weigh ``unknown`` times as much as the rarest.  With ``versions``, a unit without the
+    numbers of a template is not like it at all.  The time grows linearly with the length of a unit.
     """
-    templates = whole_templates()
     texts = [Counter(words_of(t)) for _, t in templates]
-    seen = Counter(w for t in texts for w in t)
-    idf = {w: math.log((1 + len(texts)) / n) for w, n in seen.items()}
+    holders = defaultdict(set)
+    for (name, _), text in zip(templates, texts):
+        for word in text:
+            holders[word].add(name)
+    names = len({name for name, _ in templates})
+    idf = {w: math.log((1 + names) / len(h)) for w, h in holders.items()}
     lengths = [math.sqrt(sum((n * idf[w]) ** 2 for w, n in t.items())) for t in texts]
     rows = [(w, v, [t[w] * v * v / length for t, length in zip(texts, lengths)]) for w, v in idf.items()]
     weights = F.broadcast(units.sparkSession.createDataFrame(rows, "word string, idf double, dots array<double>"))
-    words = units.distinct().select("path", "rank", F.xxhash64("unit").alias("id"), F.explode(F.split(F.lower("unit"), "[^a-z0-9]+")).alias("word")) \
+    words = units.select("path", "rank", F.xxhash64("unit").alias("id"), F.explode(F.split(F.lower("unit"), "[^a-z0-9]+")).alias("word")) \
         .where("word <> ''").groupBy("path", "rank", "id", "word").agg(F.count("*").alias("n"))
-    square = F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(math.log(1 + len(texts)))), F.lit(2)))
+    square = F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(unknown * math.log(1 + names))), F.lit(2)))
+    numbers = F.collect_set(F.when(F.col("idf").isNotNull() & F.col("word").rlike("^[0-9]+$"), F.col("word")))
     sums = words.join(weights, "word", "left").groupBy("path", "rank", "id").agg(
-        square.alias("square"), *(F.sum(F.col("n") * F.col("dots")[i]).alias(f"dot_{i}") for i in range(len(texts))))
-    scores = F.array(*(F.struct((F.coalesce(f"dot_{i}", F.lit(0.0)) / F.sqrt("square")).alias("similarity"), F.lit(name).alias("license"))
-                       for i, (name, _) in enumerate(templates)))
-    return sums.select("path", "rank", F.array_max(scores).alias("best")).where(F.col("best.similarity") >= LEAST_WHOLE).select("path", "rank", "best.*")
+        square.alias("square"), *([numbers.alias("numbers")] if versions else []), *(F.sum(F.col("n") * F.col("dots")[i]).alias(f"dot_{i}") for i in range(len(texts))))
+    scores = []
+    for i, ((name, _), text) in enumerate(zip(templates, texts)):
+        cosine = F.coalesce(f"dot_{i}", F.lit(0.0)) / F.sqrt("square")
+        for number in sorted(w for w in text if versions and w.isdigit()):
+            cosine = F.when(F.array_contains("numbers", number), cosine).otherwise(0.0)
+        scores.append(F.struct(cosine.alias("similarity"), F.lit(name).alias("license")))
+    return sums.select("path", "rank", F.array_max(F.array(*scores)).alias("best")).where(F.col("best.similarity") >= least).select("path", "rank", "best.*")
 
 
 def notices(files: DataFrame, path: str, text: str) -> DataFrame:
     """The notice of each path that has one: ``path``, ``license`` and ``similarity``.
 
-    An SPDX line counts first, then the whole licence file or header, then a paragraph, then a line.
+    An SPDX line counts first, then the whole licence file or header, then a paragraph, then a clause.
+    A clause that denies a licence, as in "not released under", names none.
     """
-    telling = files.where(F.col(text).rlike(TELLING)).select(F.col(path).alias("path"), F.split(text, "\r?\n").alias("lines"))
+    telling = files.where(F.col(text).rlike(TELLING)).select(F.col(path).alias("path"), F.split(text, "\r?\n").alias("lines"), F.col(text).alias("text"))
     lines = telling.select("path", F.explode("lines").alias("line")).where(F.col("line").rlike(TELLING))
     named = lines.select("path", F.lit(4).alias("rank"), F.lit(1.0).alias("similarity"), F.regexp_extract("line", SPDX, 1).alias("license")).where("license <> ''")
-    single = lines.select("path", F.lit(1).alias("rank"), F.array_max(similarities(F.col("line"))).alias("best")) \
-        .where(F.col("best.similarity") >= LEAST_SIMILARITY).select("path", "rank", "best.*")
+    clauses = telling.select("path", F.explode(F.split(F.regexp_replace("text", HEADING, "$1 "), "\r?\n")).alias("line")).where(F.col("line").rlike(TELLING)) \
+        .select("path", F.lit(1).alias("rank"), F.explode(F.split("line", CLAUSE_ENDS)).alias("unit"))
+    single = best_matches(clauses.where(F.col("unit").rlike(TELLING) & ~F.col("unit").rlike(DENIAL)), NOTICES, LEAST_SIMILARITY, UNKNOWN_WORD, versions=True)
 
     code = F.array_position(F.transform("lines", lambda line: ~(line.rlike(COMMENT) | (F.trim(line) == ""))), True)
     header = F.when(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE) | (code == 0), F.col("lines")).otherwise(F.slice("lines", 1, F.greatest(code - 1, F.lit(0)).cast("int")))
@@ -150,7 +144,7 @@ def notices(files: DataFrame, path: str, text: str) -> DataFrame:
     bare = F.array_join(F.transform(parted, lambda line: F.regexp_replace(line, r"^[\s#/*;%<!-]+|\s+$", "")), "\n")
     units = F.concat(F.array(F.struct(F.lit(3).alias("rank"), F.array_join(header, "\n").alias("unit"))),
                      F.transform(F.split(bare, "\n\n+"), lambda part: F.struct(F.lit(2).alias("rank"), part.alias("unit"))))
-    whole = whole_matches(telling.select("path", F.explode(units).alias("u")).select("path", "u.*").where(F.col("unit").rlike(TELLING)))
+    whole = best_matches(telling.select("path", F.explode(units).alias("u")).select("path", "u.*").where(F.col("unit").rlike(TELLING)), whole_templates(), LEAST_WHOLE)
     found = named.unionByName(whole).unionByName(single)
     return found.groupBy("path").agg(F.max(F.struct("rank", "similarity", "license")).alias("best")).select("path", "best.license", "best.similarity")
 

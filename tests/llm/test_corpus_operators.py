@@ -294,6 +294,30 @@ def test_whole_headers_and_licence_files_decide(spark):
     assert [(r.path, r.license) for r in got if r.license != r.expected] == []
 
 
+def test_short_notices_are_found(spark):
+    texts = [("MIT", "This project is licensed under the MIT License - see the LICENSE file"), ("MIT", 'setup(name="x", license="MIT")'), ("MIT", "# Tool\n\n## License\n\nMIT\n"),
+             ("MIT", "Licensed under the MIT license. See LICENSE in the project root for license information."), ("MIT", "License\n-------\nMIT"),
+             ("BSD-3-Clause", "// Use of this source code is governed by a BSD-style\n// license\n// governed by a BSD-style license"), ("GPL-3.0", "Released under the GPLv3 license"),
+             ("Apache-2.0", "The package is distributed under the Apache License, Version 2.0"), (None, "This is not released under the MIT License"),
+             (None, "He had no license to drive in version 2 of the game"), (None, "license of words"), ("MIT", "/*! x | MIT license */" + "var a=b.c,license;" * 50_000)]
+    files = [(name, f"d{i}/x", text) for i, (name, text) in enumerate(texts)]
+    got = license_scan.scan_licenses(spark.createDataFrame(files, "expected string, path string, text string")).collect()
+    assert [(r.path, r.expected, r.license) for r in got if r.license != r.expected] == []
+
+
+def test_similarity_equals_a_plain_cosine(spark):
+    templates = [("A", "one two two 3"), ("B", "two four five"), ("B", "five six")]
+    lines = ["two two 3 one", "five four words", "six", "one two", "3 five seven"]
+    weight = {"one": 3, "two": 1.5, "3": 3, "four": 3, "five": 3, "six": 3}  # one more than the licences, over those that have the word
+    vector = lambda text: {w: text.split().count(w) * np.log(weight.get(w, 3)) for w in text.split()}
+    length = lambda v: sum(x * x for x in v.values()) ** 0.5
+    cosine = lambda a, b: sum(x * b.get(w, 0) for w, x in a.items()) / length(a) / length(b)
+    expected = {line: max(cosine(vector(line), vector(t)) for name, t in templates if "3" in line or name == "B") for line in lines}
+    units = spark.createDataFrame([(line, 1, line) for line in lines], "path string, rank int, unit string")
+    got = {r.path: r.similarity for r in license_scan.best_matches(units, templates, 0.0, versions=True).collect()}
+    assert got == pytest.approx(expected)
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(6)
     marks = ["grumblefoo", "snarkle", "blortish", "vexnok"]  # invented insults
