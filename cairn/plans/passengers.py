@@ -83,9 +83,9 @@ def encoded(df: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
     return out, width(layout, dicts)
 
 
-def scaled_labelled(df: DataFrame) -> tuple[DataFrame, int]:
-    """Labelled passengers' interleaved features standardised per slot (sample sd)."""
-    feats, n_slots = encoded(df, INTERLEAVED)
+def scaled_labelled(df: DataFrame, layout: Layout = INTERLEAVED) -> tuple[DataFrame, int]:
+    """Labelled passengers' features standardised per slot (sample sd)."""
+    feats, n_slots = encoded(df, layout)
     labelled = feats.where(F.col("label").isNotNull())
     means, sds, _ = slot_moments(labelled, "features", n_slots)
     return labelled.select("passenger_id", "label",
@@ -110,6 +110,35 @@ def passenger_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("passenger_id", "age", age_band("age").alias("band"))
 
 
+def derived_attributes(df: DataFrame) -> DataFrame:
+    """Per passenger: the title in the name, family and party size, fare per person, deck, and the age or a typical one.
+
+    A party shares a ticket.  A missing age becomes the median age of passengers with the same title
+    and class, else of the same class, else of all.  Parties and ages are counted before they are
+    joined back, so a ticket or title that many passengers share stays a single row.
+    """
+    named = r"^[^,]*,([^.]*)\."
+    title = F.when(F.col("name").rlike(named), F.regexp_replace(F.regexp_extract("name", named, 1), r"^\s+|\s+$", ""))
+    people = distinct_passengers(df).select("passenger_id", "pclass", "age", "sibsp", "parch", "ticket", "fare", "cabin", title.alias("title"))
+    parties = people.groupBy("ticket").agg(F.count(F.lit(1)).alias("party_size"))
+    ages = people.where(F.col("age").isNotNull()).groupBy("title", "pclass", "age").agg(F.count(F.lit(1)).alias("n"))
+    median = F.percentile("age", F.lit(0.5), F.col("n"))
+    by_title = ages.groupBy(F.col("title").alias("_title"), F.col("pclass").alias("_class")).agg(median.alias("title_age"))
+    by_class = ages.groupBy("pclass").agg(median.alias("class_age"))
+    overall = F.lit(ages.agg(median).first()[0]).cast("double")
+    joined = people.join(parties, "ticket").join(by_class, "pclass", "left") \
+        .join(by_title, F.col("title").eqNullSafe(F.col("_title")) & (F.col("pclass") == F.col("_class")), "left")
+    return joined.select(
+        "passenger_id", "title", (F.col("sibsp") + F.col("parch") + 1).cast("int").alias("family_size"), "party_size",
+        (F.col("fare") / F.col("party_size")).alias("fare_per_person"), F.nullif(F.substring("cabin", 1, 1), F.lit("")).alias("deck"),
+        F.coalesce("age", "title_age", "class_age", overall).alias("filled_age"))
+
+
+def passenger_derived_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival predictors hidden in name, ticket and cabin, written as a table."""
+    return publish(derived_attributes(manifest(spark, data_dir)), "passenger_attributes")
+
+
 def passenger_features_interleaved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interleaved layout: one-hot class and sex, age, one-hot siblings and parents, fare, one-hot port."""
     return encoded(manifest(spark, data_dir), INTERLEAVED)[0]
@@ -173,9 +202,9 @@ def grid_leaderboard(scaled: DataFrame, n_slots: int, loss: str, label_fmt: str)
                                       r["reg_param"], r["reg_type"]))
 
 
-def grid_search(df: DataFrame, loss: str, label_fmt: str) -> DataFrame:
+def grid_search(df: DataFrame, loss: str, label_fmt: str, layout: Layout = INTERLEAVED) -> DataFrame:
     """Leaderboard of the 360-point descent grid on a passenger manifest, whose features are scaled and persisted once."""
-    scaled, n_slots = scaled_labelled(df)
+    scaled, n_slots = scaled_labelled(df, layout)
     scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     rows = grid_leaderboard(scaled, n_slots, loss, label_fmt)
     scaled.unpersist()
@@ -193,6 +222,11 @@ def passenger_svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(svm_grid_search(manifest(spark, data_dir)), "passenger_svm_leaderboard")
 
 
+def passenger_compact_svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SVM grid on the compact features, to compare both layouts setting by setting; written and returned."""
+    return publish(grid_search(manifest(spark, data_dir), descent.HINGE, SVM_LABEL, COMPACT), "passenger_compact_svm_leaderboard")
+
+
 def passenger_logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic descent over the same 360 settings; the ranked leaderboard is written and returned."""
     board = grid_search(manifest(spark, data_dir), descent.LOGISTIC, LOGISTIC_LABEL)

@@ -51,6 +51,16 @@ SELECT DISTINCT passenger_id, age,
             WHEN age < 60 THEN 'adult' ELSE 'elderly' END AS band
 FROM passenger_manifest"""
 
+PASSENGER_DERIVED_ATTRIBUTES = r"""
+WITH people AS (
+  SELECT DISTINCT passenger_id, pclass, age, sibsp, parch, ticket, fare, cabin,
+         CASE WHEN regexp_matches(name, '^[^,]*,[^.]*\.') THEN trim(regexp_extract(name, '^[^,]*,([^.]*)\.', 1)) END AS title
+  FROM passenger_manifest)
+SELECT passenger_id, title, CAST(sibsp + parch + 1 AS INTEGER) AS family_size, count(*) OVER (PARTITION BY ticket) AS party_size,
+       fare / count(*) OVER (PARTITION BY ticket) AS fare_per_person, CASE WHEN cabin <> '' THEN cabin[1] END AS deck,
+       coalesce(age, median(age) OVER (PARTITION BY title, pclass), median(age) OVER (PARTITION BY pclass), median(age) OVER ()) AS filled_age
+FROM people"""
+
 HOUSE_CATEGORY_DICTIONARY = _dictionary("house_listings", HOUSE_CATEGORIES)
 
 HOUSE_VALUE_COUNTS = f"""

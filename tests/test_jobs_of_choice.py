@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
-from cairn.operators import recommend
+import numpy as np
+import pytest
+
+from cairn.operators import descent, recommend
 from cairn.plans import houses, movies, passengers
 
+from .test_descent import numpy_descent
+
 
 def test_number_value_counts_cover_all_rows(spark, sf_dir):
     table = houses.listings(spark, sf_dir)
@@ -44,3 +49,19 @@ def test_factors_follow_the_ratings(spark, tmp_path):
         log = f"SELECT cast(u.id AS int) user_id, cast(i.id AS int) item_id, 3.0D rating, timestamp'2024-01-01' rated_at FROM range(4) u, range({items}) i"
         spark.sql(log).write.mode("overwrite").parquet(str(tmp_path / "movie_ratings.parquet"))
         assert movies.factorisation(spark, str(tmp_path)).itemFactors.count() == items
+
+
+@pytest.mark.parametrize("loss,layout", [(descent.HINGE, passengers.INTERLEAVED), (descent.HINGE, passengers.COMPACT), (descent.LOGISTIC, passengers.INTERLEAVED)])
+def test_grid_points_equal_a_numpy_loop(spark, sf_dir, monkeypatch, loss, layout):
+    monkeypatch.setattr(passengers, "GRID_ITERATIONS", (2, 7))
+    monkeypatch.setattr(passengers, "GRID_STEPS", (0.1, 1.0))
+    monkeypatch.setattr(passengers, "GRID_REG_PARAMS", (0.05,))
+    people = passengers.manifest(spark, sf_dir)
+    board = passengers.grid_search(people, loss, passengers.SVM_LABEL, layout).collect()
+    rows = passengers.scaled_labelled(people, layout)[0].collect()
+    x, y = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    for point in board:
+        w, _ = numpy_descent(x, y, loss, point.step, point.reg_param, point.reg_type, point.iterations)
+        assert abs(point.accuracy - np.mean((x @ w > 0) == y)) <= 1 / len(y)
+    best_first = sorted(board, key=lambda r: (-r.accuracy, r.iterations, r.step, r.reg_param, r.reg_type))
+    assert [r.rank for r in best_first] == list(range(1, 9))

@@ -14,6 +14,7 @@ CASES = [
     (passengers.passenger_category_dictionary, ref.PASSENGER_CATEGORY_DICTIONARY),
     (passengers.passenger_value_counts, ref.PASSENGER_VALUE_COUNTS),
     (passengers.passenger_age_bands, ref.PASSENGER_AGE_BANDS),
+    (passengers.passenger_derived_attributes, ref.PASSENGER_DERIVED_ATTRIBUTES),
     (houses.house_category_dictionary, ref.HOUSE_CATEGORY_DICTIONARY),
     (houses.house_value_counts, ref.HOUSE_VALUE_COUNTS),
     (houses.house_column_roles, ref.HOUSE_COLUMN_ROLES),
