@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 #: Tasks that write a bucket, so that a key with very many rows does not go through one of them.
 WRITERS = 4
+#: Columns that say which task writes a row.
+PLACE = ("_bucket", "_part")
 
 _made: set[str] = set()
 
@@ -52,8 +54,19 @@ class KeyedTable:
         """All rows of the last committed version."""
         return self._read(self._places())
 
-    def change(self, keys: DataFrame, new_rows: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the rows of every bucket that holds one of ``keys`` by ``new_rows`` of them; returns how many buckets those are."""
+    def place(self, rows: DataFrame, within: tuple[str, ...]) -> DataFrame:
+        """``rows`` shuffled as they are written, with the columns ``PLACE``; rows equal in ``within``, which includes the key, meet in one task.
+
+        Grouping by ``PLACE`` and ``within`` then needs no further shuffle.
+        """
+        part = F.pmod(F.xxhash64(*within), F.lit(WRITERS)).cast("int")
+        return rows.withColumns(dict(zip(PLACE, (self._bucket(), part)))).repartition(*PLACE)
+
+    def change(self, keys: DataFrame, new_rows: Callable[[DataFrame], DataFrame], placed: bool = False) -> int:
+        """Replace the rows of every bucket that holds one of ``keys`` by ``new_rows`` of them; returns how many buckets those are.
+
+        Rows that :meth:`place` has shuffled are ``placed`` and written where they are.
+        """
         typed = keys.select(*(F.col(k).cast(self.schema[k].dataType).alias(k) for k in self.key))
         touched = [r["bucket"] for r in typed.select(self._bucket().alias("bucket")).distinct().collect()]
         if not touched:
@@ -63,17 +76,19 @@ class KeyedTable:
         new = max([-1, *self._versions(self.root), *self._versions(f"{self.root}/commits")]) + 1
         target = f"{self.root}/v={new}"
         _made.add(target)
-        spread = F.pmod(F.xxhash64(*self.schema.names), F.lit(WRITERS))
-        rows.withColumn("bucket", self._bucket()).repartition("bucket", spread).write.partitionBy("bucket").parquet(target)
+        rows = rows.withColumn("bucket", self._bucket())
+        if not placed:
+            rows = rows.repartition("bucket", F.pmod(F.xxhash64(*self.schema.names), F.lit(WRITERS)))
+        rows.write.partitionBy("bucket").parquet(target)
         kept = {b: v for b, v in places.items() if b not in touched}
         kept |= {b: new for b in touched if self._files.exists(self._hadoop(f"{target}/bucket={b}"))}
         commit = self.spark.createDataFrame(list(kept.items()), "bucket int, version int").coalesce(1)
         commit.write.parquet(f"{self.root}/commits/v={new}")
         return len(touched)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], placed: bool = False) -> int:
         """Bring a batch of rows in; ``combine(stored, batch)`` gives the new rows of its buckets."""
-        return self.change(batch, lambda stored: combine(stored, batch))
+        return self.change(batch, lambda stored: combine(stored, batch), placed)
 
     def delete(self, keys: DataFrame) -> int:
         """Remove all rows with one of ``keys``; repeated and unknown keys change nothing."""
