@@ -44,3 +44,19 @@ def test_hourly_counts_update_late_windows(spark):
     assert got[(1, (T - dt.timedelta(days=9)).replace(minute=0))] == (1, 1.0)
     assert got[(2, h)] == (1, 2.0)
     assert len(got) == 4
+
+
+def test_state_is_kept_on_disk_whatever_the_session_says(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    in_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(key)
+    spark.conf.set(key, in_heap)
+    try:
+        work = tempfile.mkdtemp(prefix="cairn-stream-")
+        spark.createDataFrame(FIRST, SCHEMA).write.parquet(f"{work}/feed/b0")
+        query = stream.hourly_item_counts(spark, f"{work}/feed", f"{work}/out", f"{work}/ck")
+        stores = [s["customMetrics"] for p in query.recentProgress for s in p["stateOperators"]]
+        assert stores and all(any(name.startswith("rocksdb") for name in s) for s in stores)
+        assert spark.conf.get(key) == in_heap
+    finally:
+        spark.conf.set(key, before)
