@@ -14,7 +14,7 @@ full-batch descent.  With weights ``w`` (starting at 0), margin ``m = w.x``,
   penalised like the others.
 
 Execution.  Hinge and logistic losses: each iteration is one Spark job over
-the persisted rows; every task multiplies its Arrow batches by the weight
+the persisted rows, stored as packed matrices (:func:`packed`); every task multiplies them by the weight
 matrix of all still-running settings and emits its partial gradients as one
 matrix; further tasks add these matrices, so only the
 (settings x slots) gradient reaches the driver.  Squared loss: the gradient
@@ -28,7 +28,7 @@ leave later jobs.  All snapshots are scored together in one more pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +43,8 @@ HINGE, LOGISTIC, SQUARED = "hinge", "logistic", "squared"
 CLASSIFY, REGRESS = "classify", "regress"
 #: Bytes of a matrix that one task adds up over all others.
 BLOCK_BYTES = 1 << 16
+#: Rows multiplied at a time, so that the margins of many settings stay in the processor's cache.
+CHUNK = 1024
 
 @dataclass(frozen=True)
 class Setting:
@@ -111,12 +113,37 @@ def evaluate_block(kind: str, y: np.ndarray, x: np.ndarray, weights: np.ndarray)
     return acc
 
 
-def _arrays(batch: pa.RecordBatch, n_slots: int, with_bias: bool) -> tuple[np.ndarray, np.ndarray]:
-    y = batch.column(0).to_numpy(zero_copy_only=False).astype(np.float64)
-    x = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(y), n_slots)
-    if with_bias:
-        x = np.hstack([x, np.ones((len(y), 1))])
-    return y, x
+def _arrays(batch: pa.RecordBatch, n_slots: int, with_bias: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Labels and features of plain or packed rows, up to ``CHUNK`` of them at a time."""
+    if pa.types.is_binary(batch.schema.types[0]):
+        found = [[np.frombuffer(v.as_buffer()) for v in row] for row in zip(*batch.columns)]
+    else:
+        found = [(batch.column(0).to_numpy(zero_copy_only=False).astype(np.float64),
+                  batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64))]
+    for labels, features in found:
+        features = features.reshape(len(labels), n_slots)
+        for i in range(0, len(labels), CHUNK):
+            y, x = labels[i:i + CHUNK], features[i:i + CHUNK]
+            yield y, np.hstack([x, np.ones((len(y), 1))]) if with_bias else x
+
+
+def packed(data: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
+    """The rows as matrices of many rows each (``label`` and ``features`` as the bytes of doubles).
+
+    Persist this for a descent: plain rows are converted anew in every iteration, and lie in as few tasks as their small
+    source columns fill, while the matrices are dealt to all cores.
+    """
+    if dict(data.dtypes)[features] == "binary":
+        return data
+
+    def kernel(batches):
+        for batch in batches:
+            if batch.num_rows:
+                columns = batch.column(0), batch.column(1).flatten()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([c.to_numpy(zero_copy_only=False).astype(np.float64).tobytes()], pa.binary()) for c in columns], names=["label", "features"])
+
+    return _rows(data, label, features).mapInArrow(kernel, "label binary, features binary").repartition(data.sparkSession.sparkContext.defaultParallelism)
 
 
 def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width: int, block_fn) -> np.ndarray:
@@ -133,8 +160,7 @@ def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width
     def kernel(batches):
         acc = np.zeros((n_rows, width))
         for batch in batches:
-            if batch.num_rows:
-                y, x = _arrays(batch, n_slots, with_bias)
+            for y, x in _arrays(batch, n_slots, with_bias):
                 with np.errstate(all="ignore"):
                     acc += block_fn(y, x)
         yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int64()), pa.array([acc[i:i + rows].tobytes() for i in starts])], names=names)
@@ -155,6 +181,8 @@ def _partials(data: DataFrame, n_slots: int, with_bias: bool, n_rows: int, width
 
 
 def _rows(df: DataFrame, label: str, features: str) -> DataFrame:
+    if dict(df.dtypes)[features] == "binary":
+        return df.select(label, features)
     return df.select(F.col(label).cast("double").alias("label"),
                      F.col(features).cast("array<double>").alias("features"))
 
@@ -223,7 +251,7 @@ def descend(fit: DataFrame, loss: str, settings: Sequence[Setting], iterations:
     """Run every setting for up to max(iterations) steps, snapshotting at each count.
 
     ``fit`` holds a double label and an array<double> of ``n_slots`` features per
-    row; it is persisted meanwhile unless it already is.  Returns {(setting index, iteration count): Snapshot}.
+    row, or such rows :func:`packed`; it is packed and persisted meanwhile unless it already is.  Returns {(setting index, iteration count): Snapshot}.
     """
     stops = sorted(set(int(i) for i in iterations))
     settings = list(settings)
@@ -242,7 +270,8 @@ def descend(fit: DataFrame, loss: str, settings: Sequence[Setting], iterations:
                 tracks.snapshot(t)
         return tracks.result(stops)
     # Adaptive execution sizes the partitions of the persisted rows by their bytes.
-    rows, mine = _rows(fit, label, features), not (fit.storageLevel.useMemory or fit.storageLevel.useDisk)
+    rows = packed(fit, label, features)
+    mine = rows is not fit or not (fit.storageLevel.useMemory or fit.storageLevel.useDisk)
     if mine:
         rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -100,3 +100,16 @@ def test_classification_score(small):
     m = descent.score(df, [snap], 5, descent.CLASSIFY)[0]
     assert m["correct"] == int((((x @ w) > 0).astype(float) == y).sum())
     assert m["n"] == len(y)
+
+
+def test_packed_rows_are_dealt_to_all_cores_and_give_the_same_model(spark, small):
+    _, _, df = small
+    one = df.coalesce(1)
+    matrices = descent.packed(one)
+    assert matrices.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert descent.packed(matrices) is matrices
+    settings = [descent.Setting(0.5, 0.05, "l1", True), descent.Setting(1.0, 0.01, "l2")]
+    for loss in (descent.HINGE, descent.SQUARED):
+        plain, got = (descent.descend(rows, loss, settings, [5], 5) for rows in (one, matrices))
+        assert all(np.allclose(got[k].weights, plain[k].weights, rtol=1e-9, atol=1e-12) for k in plain)
+        assert descent.score(matrices, list(got.values()), 5, descent.CLASSIFY) == descent.score(one, list(got.values()), 5, descent.CLASSIFY)
