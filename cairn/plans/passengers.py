@@ -175,7 +175,7 @@ def _svm_fit(scaled: DataFrame, n_slots: int) -> descent.Snapshot:
 def passenger_svm_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training accuracy of a linear SVM after 10 descent steps (step 1.0, L2 0.01)."""
     scaled, n_slots = scaled_labelled(manifest(spark, data_dir))
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = descent.packed(scaled).persist(StorageLevel.MEMORY_AND_DISK)
     snap = _svm_fit(scaled, n_slots)
     m = descent.score(scaled, [snap], n_slots, descent.CLASSIFY)[0]
     scaled.unpersist()
@@ -205,7 +205,7 @@ def grid_leaderboard(scaled: DataFrame, n_slots: int, loss: str, label_fmt: str)
 def grid_search(df: DataFrame, loss: str, label_fmt: str, layout: Layout = INTERLEAVED) -> DataFrame:
     """Leaderboard of the 360-point descent grid on a passenger manifest, whose features are scaled and persisted once."""
     scaled, n_slots = scaled_labelled(df, layout)
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = descent.packed(scaled).persist(StorageLevel.MEMORY_AND_DISK)
     rows = grid_leaderboard(scaled, n_slots, loss, label_fmt)
     scaled.unpersist()
     return df.sparkSession.createDataFrame([tuple(r[c] for c in ("iterations", "step", "reg_param", "reg_type", "label", "accuracy", "rank"))
@@ -330,7 +330,7 @@ def select_model(df: DataFrame) -> DataFrame:
     train, test = train_test_split(feats, "passenger_id")
     means, sds, _ = slot_moments(train, "features", n_slots)
     scaled = lambda part: part.select("label", standardize("features", means, sds).alias("features"))
-    fit = scaled(train).persist(StorageLevel.MEMORY_AND_DISK)
+    fit = descent.packed(scaled(train)).persist(StorageLevel.MEMORY_AND_DISK)
     with ThreadPool(2) as pool:
         svm, logistic = pool.starmap(inheritable_thread_target(spark)(grid_leaderboard), [
             (fit, n_slots, descent.HINGE, SVM_LABEL), (fit, n_slots, descent.LOGISTIC, LOGISTIC_LABEL)])
